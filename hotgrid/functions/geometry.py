@@ -14,24 +14,33 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with optional sign, fraction and exponent. The JVM's own
-# double parser also accepts "1d", "0x1p3", "NaN" and "Infinity", which are not
-# coordinates, so the text is checked against this pattern before the cast.
-# The Java patterns end in \z, not $, so a trailing newline does not match.
+# A decimal number: optional sign, digits, optional fraction and exponent.
+# The JVM's double parser also accepts "1d", "0x1p3", "NaN" and "Infinity",
+# which are not coordinates. Inside Spark the text is held to the characters
+# of a decimal literal before the cast, which together with a successful
+# cast and a finite result admits exactly the decimal forms below; the
+# pattern is the same rule for parameters parsed in Python.
 NUMBER_BODY = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-NUMBER_PATTERN = "^" + NUMBER_BODY + r"\z"
+DECIMAL_CHARS = "0123456789+-.eE"
 
-# Pickup times are 24-hour wall-clock text, every field zero-padded.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Pickup times are 24-hour 'YYYY-MM-DD HH:MM:SS', every field zero-padded:
+# separators at fixed positions and digits everywhere else.
+TIMESTAMP_SEPARATORS = {5: "-", 8: "-", 11: " ", 14: ":", 17: ":"}
 
 _INF = float("inf")
 
 
+def _finite_or_null(text: Column) -> Column:
+    """Trimmed decimal text as a double; null when unreadable, inf when the
+    text is a decimal too large for a double."""
+    t = F.trim(text)
+    return F.when(F.length(F.translate(t, DECIMAL_CHARS, "")) == 0, t.try_cast("double"))
+
+
 def parse_number(text: Column) -> Column:
     """Trimmed decimal text as a finite double, else null."""
-    trimmed = F.trim(text)
-    value = F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INF), value)
+    v = _finite_or_null(text)
+    return F.when(F.abs(v) < F.lit(_INF), v)
 
 
 def split_fields(text: Column, strip_parens: bool = False) -> Column:
@@ -41,32 +50,40 @@ def split_fields(text: Column, strip_parens: bool = False) -> Column:
     return F.split(F.trim(text), ",", -1)
 
 
+def parse_numbers(text: Column, n: int, strip_parens: bool = False) -> list[Column]:
+    """The text's comma-separated fields as n finite doubles, all null unless
+    there are exactly n fields and every one is a finite decimal.
+
+    Fields are cut with substring_index and counted by their commas: plain
+    string scans with no regular expression and no intermediate array, all
+    inside whole-stage codegen. Catalyst copies these expressions into every
+    filter that tests them, so each copy is kept cheap.
+    """
+    if strip_parens:
+        text = F.translate(text, "()", "")
+    t = F.trim(text)
+    commas = F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))
+    fields = [F.substring_index(F.substring_index(t, ",", i + 1), ",", -1) for i in range(n)]
+    values = [_finite_or_null(f) for f in fields]
+    ok = commas == n - 1
+    for v in values:
+        ok = ok & F.coalesce(F.abs(v) < F.lit(_INF), F.lit(False))
+    return [F.when(ok, v) for v in values]
+
+
 def point_fields(text: Column, strip_parens: bool = False) -> tuple[Column, Column]:
     """(x, y) from 'x,y' text; both null unless exactly two finite numbers."""
-    parts = split_fields(text, strip_parens)
-    two = F.size(parts) == 2
-    x = F.when(two, parse_number(F.get(parts, 0)))
-    y = F.when(two, parse_number(F.get(parts, 1)))
-    ok = x.isNotNull() & y.isNotNull()
-    return F.when(ok, x), F.when(ok, y)
+    x, y = parse_numbers(text, 2, strip_parens)
+    return x, y
 
 
 def rect_fields(text: Column) -> tuple[Column, Column, Column, Column]:
     """(xmin, ymin, xmax, ymax) from 'x1,y1,x2,y2' text with corners in any order.
 
-    All four are null unless the text holds exactly four finite numbers. The
-    check comes before least/greatest, which would otherwise skip nulls.
+    All four are null unless the text holds exactly four finite numbers.
     """
-    parts = split_fields(text)
-    four = F.size(parts) == 4
-    a, b, c, d = (F.when(four, parse_number(F.get(parts, i))) for i in range(4))
-    ok = a.isNotNull() & b.isNotNull() & c.isNotNull() & d.isNotNull()
-    return (
-        F.when(ok, F.least(a, c)),
-        F.when(ok, F.least(b, d)),
-        F.when(ok, F.greatest(a, c)),
-        F.when(ok, F.greatest(b, d)),
-    )
+    a, b, c, d = parse_numbers(text, 4)
+    return F.least(a, c), F.least(b, d), F.greatest(a, c), F.greatest(b, d)
 
 
 def parse_wallclock(text: Column) -> Column:
@@ -74,8 +91,11 @@ def parse_wallclock(text: Column) -> Column:
 
     Impossible dates such as 30 February are null; they never roll over.
     """
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(TIMESTAMP_PATTERN), trimmed.try_cast("timestamp_ntz"))
+    t = F.trim(text)
+    shape = (F.length(t) == 19) & (F.translate(t, "0123456789", "") == F.lit("-- ::"))
+    for pos, sep in TIMESTAMP_SEPARATORS.items():
+        shape = shape & (F.substring(t, pos, 1) == F.lit(sep))
+    return F.when(shape, t.try_cast("timestamp_ntz"))
 
 
 def contains(xmin: Column, ymin: Column, xmax: Column, ymax: Column, x: Column, y: Column) -> Column:

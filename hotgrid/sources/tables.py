@@ -38,16 +38,32 @@ def keep_valid(df: DataFrame, valid: Column, on_error: str, what: str, text: Col
     raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
 
 
+def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Append computed columns so that later operators read them as plain
+    attributes instead of re-evaluating the expressions.
+
+    Catalyst copies a projected expression into every filter pushed below
+    it, and filters get no common-subexpression elimination, so a validity
+    test on a parsed coordinate would parse the text again. Here the values
+    are built as one struct in a projection (which shares common parts), and
+    a one-element inline() unpacks it: a boundary the optimizer does not
+    push filters through, kept inside whole-stage codegen.
+    """
+    packed = "_hg_parsed"
+    staged = df.select("*", F.struct(*[c.alias(n) for n, c in columns.items()]).alias(packed))
+    return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.col(packed))))
+
+
 def with_point(df: DataFrame, text_col: str, x: str = "x", y: str = "y", strip_parens: bool = False) -> DataFrame:
     """Append parsed x and y (null when the text is unreadable)."""
     px, py = point_fields(F.col(text_col), strip_parens)
-    return df.withColumns({x: px, y: py})
+    return materialize(df, {x: px, y: py})
 
 
 def with_rect(df: DataFrame, text_col: str) -> DataFrame:
     """Append the normalised box xmin, ymin, xmax, ymax (null when unreadable)."""
     xmin, ymin, xmax, ymax = rect_fields(F.col(text_col))
-    return df.withColumns({"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax})
+    return materialize(df, {"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax})
 
 
 def parse_points(
@@ -100,7 +116,7 @@ def with_trip_fields(
     The point text may carry parentheses, which are removed before splitting.
     """
     px, py = point_fields(F.col(point_col), strip_parens=True)
-    return raw.withColumns({"pickup_ts": parse_wallclock(F.col(time_col)), "x": px, "y": py})
+    return materialize(raw, {"pickup_ts": parse_wallclock(F.col(time_col)), "x": px, "y": py})
 
 
 def parse_trips(
