@@ -281,6 +281,8 @@ REFERENCE_SQL = {
     "range_join": RANGE_JOIN_SQL,
     "distance_join": DISTANCE_JOIN_SQL,
     "zone_trip_pairs": ZONE_TRIP_PAIRS_SQL,
+    "spatial_sql_contains": RANGE_JOIN_SQL,
+    "spatial_sql_within": DISTANCE_JOIN_SQL,
     "box_point_counts": BOX_POINT_COUNTS_SQL,
     "point_box_counts": POINT_BOX_COUNTS_SQL,
     "hot_zones": HOT_ZONES_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
+from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, register_spatial_functions
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
 from hotgrid.sources.tables import load_table, point_quarantine as _point_quarantine
@@ -267,3 +268,30 @@ def spatial_count_report(
     for name in ("rangequery", "rangejoinquery", "distancequery", "distancejoinquery"):
         write_count_report(counts.where(F.col("query") == name), f"{root}/{name}")
     return counts
+
+
+# -- hand-written SQL ------------------------------------------------------------
+
+
+def _register_sql_tables(spark: SparkSession, tables_dir: str) -> None:
+    register_spatial_functions(spark)
+    for name in (inputs.POINTS, inputs.BOXES):
+        load_table(spark, tables_dir, name).createOrReplaceTempView(name)
+
+
+def spatial_sql_contains(spark: SparkSession, tables_dir: str, cell: float | None = None) -> DataFrame:
+    """Boxes and points paired in SQL through ST_Contains on their raw texts:
+    box_id, point_id. The cell size defaults to the boxes' median extent,
+    widened so that the largest box covers at most 64 cells per axis."""
+    _register_sql_tables(spark, tables_dir)
+    if cell is None:
+        plan = sp.plan_levels(inputs.boxes(spark, tables_dir))
+        cell = max(plan.widths[0], plan.widths[-1] * sp.MAX_SPAN / 64)
+    return spark.sql(CONTAINS_JOIN_SQL, args={"cell": float(cell)})
+
+
+def spatial_sql_within(spark: SparkSession, tables_dir: str, d: float = JOIN_DISTANCE) -> DataFrame:
+    """Ordered pairs of points within ``d`` in SQL through ST_Within on their
+    raw texts: point_id, point_id_right."""
+    _register_sql_tables(spark, tables_dir)
+    return spark.sql(WITHIN_JOIN_SQL, args={"cell": sp.bucket_width(d), "d": float(d)})
