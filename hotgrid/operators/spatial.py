@@ -209,6 +209,7 @@ def count_points_in_rects(
     point_keys: tuple[str, ...] = (),
     cell_size: float | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    collapse: bool = True,
 ) -> DataFrame:
     """(key..., point_keys..., n_points): (rectangle row, point row) pairs per key.
 
@@ -217,15 +218,18 @@ def count_points_in_rects(
     Otherwise rows with equal coordinates (and point keys) are collapsed into
     one weighted row first; partial aggregation merges a hot location inside
     each map task, so even a location holding a third of all rows shuffles as
-    one row per task.
+    one row per task. ``collapse=False`` skips that step, for streaming inputs
+    where a second aggregation is not allowed.
     """
     keys = [key] if isinstance(key, str) else list(key)
     plan = plan_levels(rects, cell_size)
     rb = rect_buckets(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), plan)
     w = f"{_B}w"
-    if _fits(rb, broadcast_max_rows):
-        pts = points.select(F.col(x).alias("x"), F.col(y).alias("y"), *point_keys, F.lit(1).cast("bigint").alias(w))
+    fits = _fits(rb, broadcast_max_rows)
+    if fits:
         rb = F.broadcast(rb)
+    if fits or not collapse:
+        pts = points.select(F.col(x).alias("x"), F.col(y).alias("y"), *point_keys, F.lit(1).cast("bigint").alias(w))
     else:
         pts = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y"), *point_keys).agg(F.count(F.lit(1)).alias(w))
     pb = point_buckets(pts, plan)
