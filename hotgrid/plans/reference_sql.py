@@ -266,6 +266,27 @@ FROM tr_all GROUP BY source_file"""
 TRIP_INGEST_TABLE_SQL = _with(_TRIPS) + """SELECT trip_id, pickup_ts, x, y, source_file, ingest_ts
 FROM tr_all WHERE x IS NOT NULL AND pickup_ts IS NOT NULL"""
 
+# -- clusters and regions (transitive closure by a recursive CTE) -------------
+
+POINT_CLUSTERS_SQL = "WITH RECURSIVE " + _with(_POINTS)[len("WITH "):].rstrip("\n") + """,
+links AS (SELECT a.point_id AS s, b.point_id AS t FROM pts a, pts b
+    WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 0.01),
+reach(s, t) AS (SELECT s, t FROM links UNION SELECT r.s, l.t FROM reach r JOIN links l ON r.t = l.s)
+SELECT s AS point_id, min(t) AS cluster_id, count(DISTINCT t)::BIGINT AS cluster_size FROM reach GROUP BY s"""
+
+HOT_SPOT_REGIONS_SQL = "WITH RECURSIVE " + _with(_TRIPS, _cells(), _CUBE, _scored("block_cells"))[len("WITH "):].rstrip(
+    "\n") + """,
+hot AS (SELECT cx, cy, cz, g_score FROM scored WHERE g_score >= 1.96),
+links AS (SELECT a.cx AS sx, a.cy AS sy, a.cz AS sz, b.cx AS tx, b.cy AS ty, b.cz AS tz FROM hot a, hot b
+    WHERE abs(a.cx - b.cx) <= 1 AND abs(a.cy - b.cy) <= 1 AND abs(a.cz - b.cz) <= 1),
+reach(sx, sy, sz, tx, ty, tz) AS (SELECT * FROM links UNION
+    SELECT r.sx, r.sy, r.sz, l.tx, l.ty, l.tz FROM reach r JOIN links l ON r.tx = l.sx AND r.ty = l.sy AND r.tz = l.sz),
+region AS (SELECT sx, sy, sz, count(*)::BIGINT AS region_size,
+    arg_min(tx, (tx, ty, tz)) AS rx, arg_min(ty, (tx, ty, tz)) AS ry, arg_min(tz, (tx, ty, tz)) AS rz
+    FROM reach GROUP BY sx, sy, sz)
+SELECT h.cx, h.cy, h.cz, h.g_score, r.rx AS region_cx, r.ry AS region_cy, r.rz AS region_cz, r.region_size
+FROM hot h JOIN region r ON h.cx = r.sx AND h.cy = r.sy AND h.cz = r.sz"""
+
 REFERENCE_SQL = {
     "read_points": READ_POINTS_SQL,
     "read_rectangles": READ_RECTANGLES_SQL,
@@ -312,4 +333,6 @@ REFERENCE_SQL = {
     "hot_cell_zones": HOT_CELL_ZONES_SQL,
     "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
     "trip_ingest_table": TRIP_INGEST_TABLE_SQL,
+    "point_clusters": POINT_CLUSTERS_SQL,
+    "hot_spot_regions": HOT_SPOT_REGIONS_SQL,
 }

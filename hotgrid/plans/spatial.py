@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
 from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, register_spatial_functions
+from hotgrid.operators import components
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
 from hotgrid.sources.tables import load_table, point_quarantine as _point_quarantine
@@ -295,3 +296,28 @@ def spatial_sql_within(spark: SparkSession, tables_dir: str, d: float = JOIN_DIS
     raw texts: point_id, point_id_right."""
     _register_sql_tables(spark, tables_dir)
     return spark.sql(WITHIN_JOIN_SQL, args={"cell": sp.bucket_width(d), "d": float(d)})
+
+
+# -- clusters -------------------------------------------------------------------
+
+CLUSTER_DISTANCE = 0.01
+
+
+def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DISTANCE) -> DataFrame:
+    """Single-linkage clusters of landmark points linked within ``d``:
+    point_id, cluster_id (smallest point_id of the cluster), cluster_size.
+
+    Rows with equal coordinates collapse to one location first (they are
+    always linked), so a repeated location adds no edges; locations within
+    ``d`` are linked by the bucketed distance join, and the clusters are the
+    connected components of those links.
+    """
+    pts = inputs.points(spark, tables_dir)
+    locs = pts.groupBy("x", "y").agg(F.min("point_id").alias("loc"))
+    links = sp.distance_join(locs, locs, float(d)).where(F.col("loc") < F.col("loc_right"))
+    comps = components.connected_components(links, "loc", "loc_right")
+    labelled = components.label_nodes(locs, "loc", comps)
+    rows = pts.join(labelled.select("x", "y", "root"), ["x", "y"])
+    sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return rows.join(sizes, "root").select(
+        "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
