@@ -287,6 +287,44 @@ region AS (SELECT sx, sy, sz, count(*)::BIGINT AS region_size,
 SELECT h.cx, h.cy, h.cz, h.g_score, r.rx AS region_cx, r.ry AS region_cy, r.rz AS region_cz, r.region_size
 FROM hot h JOIN region r ON h.cx = r.sx AND h.cy = r.sy AND h.cz = r.sz"""
 
+# -- other time axes ----------------------------------------------------------
+
+
+def _cube_by(key: str, z_hi: int, time_index: str) -> str:
+    """Cube, moments and blocks per value of ``key`` on a grid with cz 1..z_hi."""
+    n = 81 * 41 * z_hi
+    return f"""
+kcells AS (SELECT {key} AS k, CAST(floor(x / 1e-2) AS INTEGER) AS cx, CAST(floor(y / 1e-2) AS INTEGER) AS cy,
+    CAST({time_index} AS INTEGER) AS cz FROM trips),
+kcube AS (SELECT k, cx, cy, cz, count(*) AS n_points FROM kcells
+    WHERE cx BETWEEN -7450 AND -7370 AND cy BETWEEN 4050 AND 4090 AND cz BETWEEN 1 AND {z_hi}
+    GROUP BY k, cx, cy, cz),
+kmoments AS (SELECT k, {n}::BIGINT AS n, CAST(sum(n_points) AS DOUBLE) / {n} AS mean,
+    sqrt(greatest(CAST(sum(n_points * n_points) AS DOUBLE) / {n}
+         - (CAST(sum(n_points) AS DOUBLE) / {n}) * (CAST(sum(n_points) AS DOUBLE) / {n}), 0)) AS sd
+    FROM kcube GROUP BY k),
+kblock AS (SELECT a.k, a.cx, a.cy, a.cz, sum(b.n_points) AS local_sum,
+    (least(a.cx + 1, -7370) - greatest(a.cx - 1, -7450) + 1)
+      * (least(a.cy + 1, 4090) - greatest(a.cy - 1, 4050) + 1)
+      * (least(a.cz + 1, {z_hi}) - greatest(a.cz - 1, 1) + 1) AS weight
+    FROM kcube a JOIN kcube b ON a.k = b.k AND abs(a.cx - b.cx) <= 1 AND abs(a.cy - b.cy) <= 1
+      AND abs(a.cz - b.cz) <= 1
+    GROUP BY a.k, a.cx, a.cy, a.cz),
+kscored AS (SELECT b.k, b.cx, b.cy, b.cz,
+    CASE WHEN sd * sqrt((CAST(n AS DOUBLE) * weight - CAST(weight AS DOUBLE) * weight) / (n - 1)) > 0
+         THEN (local_sum - mean * weight) / (sd * sqrt((CAST(n AS DOUBLE) * weight - CAST(weight AS DOUBLE) * weight)
+              / (n - 1))) END AS g_score
+    FROM kblock b JOIN kmoments m USING (k)),
+kranked AS (SELECT k, CAST(row_number() OVER (PARTITION BY k ORDER BY g_score DESC NULLS LAST, cx, cy, cz)
+    AS INTEGER) AS rank, cx, cy, cz, g_score FROM kscored)"""
+
+
+HOT_CELLS_DAY_OF_YEAR_SQL = _with(_TRIPS, _cube_by("0", 366, "dayofyear(pickup_ts)")) + (
+    "SELECT rank, cx, cy, cz, g_score FROM kranked WHERE rank <= 50")
+
+HOT_CELLS_PER_MONTH_SQL = _with(_TRIPS, _cube_by("strftime(pickup_ts, '%Y-%m')", 31, "day(pickup_ts)")) + (
+    "SELECT k AS month, rank, cx, cy, cz, g_score FROM kranked WHERE rank <= 50")
+
 REFERENCE_SQL = {
     "read_points": READ_POINTS_SQL,
     "read_rectangles": READ_RECTANGLES_SQL,
@@ -333,6 +371,8 @@ REFERENCE_SQL = {
     "hot_cell_zones": HOT_CELL_ZONES_SQL,
     "trip_quality_report": TRIP_QUALITY_REPORT_SQL,
     "trip_ingest_table": TRIP_INGEST_TABLE_SQL,
+    "hot_cells_day_of_year": HOT_CELLS_DAY_OF_YEAR_SQL,
+    "hot_cells_per_month": HOT_CELLS_PER_MONTH_SQL,
     "point_clusters": POINT_CLUSTERS_SQL,
     "hot_spot_regions": HOT_SPOT_REGIONS_SQL,
 }
