@@ -16,8 +16,11 @@ broadcast) on the bucket and compare only pairs that share one.
   neighbourhood.
 
 Which side is broadcast is decided by counting the expanded side against a
-row limit; beyond it both sides are hash-partitioned on the bucket and AQE's
-skew-join handling splits buckets that hold a disproportionate share of rows.
+row limit. Beyond it both sides are hash-partitioned on the bucket, and
+buckets holding more than ``SALT_ROWS`` point rows are split into salted
+sub-buckets (the other side's rows of that bucket are copied to each), so a
+bucket with a third of all rows is spread over many tasks; AQE's skew-join
+handling remains as a second line.
 Counting operators collapse repeated coordinates before the join, so a hot
 location is one weighted row rather than millions.
 """
@@ -64,6 +67,40 @@ def _suffix_clashes(left: DataFrame, right: DataFrame, suffix: str) -> DataFrame
     return right.withColumnsRenamed(renames) if renames else right
 
 
+# A bucket holding more point rows than this on the shuffle path is split
+# into ceil(rows / SALT_ROWS) salted sub-buckets (at most MAX_SALT), and the
+# rectangle or neighbour rows of that bucket are copied to each.
+SALT_ROWS = 2_000_000
+MAX_SALT = 4096
+
+
+def salt_hot_keys(
+    many: DataFrame, few: DataFrame, keys: list[str], salt_rows: int = SALT_ROWS
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split join keys that hold too many rows of ``many`` across salted copies.
+
+    One aggregate counts ``many`` per key (partial aggregation keeps the
+    shuffle to one row per key and task); keys above ``salt_rows`` form the
+    hot list, which has at most count / salt_rows rows and is broadcast. A
+    row of ``many`` in a hot key takes salt hash(row position) mod f, where f
+    is the key's number of copies, so retried tasks put it in the same place;
+    each row of ``few`` in that key is repeated once per salt. Other keys get
+    salt 0. Returns both sides and the join keys with the salt added.
+    """
+    salt, factor, pos = f"{_B}salt", f"{_B}factor", f"{_B}pos"
+    hot = (
+        many.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > salt_rows)
+        .select(*keys, F.least(F.ceil(F.col("n") / salt_rows), F.lit(MAX_SALT)).cast("int").alias(factor))
+    )
+    hot = F.broadcast(hot)
+    m = many.withColumn(pos, F.monotonically_increasing_id()).join(hot, keys, "left")
+    m = m.withColumn(salt, F.coalesce(F.pmod(F.xxhash64(pos), F.col(factor)), F.lit(0)).cast("int")).drop(pos, factor)
+    f = few.join(hot, keys, "left").withColumn(
+        salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(factor), F.lit(1)) - 1))).drop(factor)
+    return m, f, [*keys, salt]
+
+
 # --------------------------------------------------------------------------
 # Filters against one geometry
 # --------------------------------------------------------------------------
@@ -178,6 +215,7 @@ def range_join(
     y: str = "y",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     suffix: str = "_right",
+    salt_rows: int | None = SALT_ROWS,
 ) -> DataFrame:
     """Every (rectangle row, point row) with the point in the closed box.
 
@@ -195,6 +233,8 @@ def range_join(
     keys = [f"{_B}level", f"{_B}bx", f"{_B}by"]
     if _fits(rb, broadcast_max_rows):
         rb = F.broadcast(rb)
+    elif salt_rows:
+        pb, rb, keys = salt_hot_keys(pb, rb, keys, salt_rows)
     joined = rb.join(pb, keys, "inner")
     residual = contains(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col(x), F.col(y))
     return joined.where(residual).select(*rects.columns, *points.columns)
@@ -329,6 +369,7 @@ def distance_join(
     y: str = "y",
     suffix: str = "_right",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_rows: int | None = SALT_ROWS,
 ) -> DataFrame:
     """Every (left row, right row) within planar distance ``d``, boundary included.
 
@@ -344,9 +385,12 @@ def distance_join(
     width = bucket_width(d)
     expanded = _neighbour_buckets(right, rx, ry, width)
     own = _own_bucket(left, x, y, width)
+    keys = [f"{_B}bx", f"{_B}by"]
     if _fits(right, broadcast_max_rows // len(_NEIGHBOURS)):
         expanded = F.broadcast(expanded)
-    joined = own.join(expanded, [f"{_B}bx", f"{_B}by"], "inner")
+    elif salt_rows:
+        own, expanded, keys = salt_hot_keys(own, expanded, keys, salt_rows)
+    joined = own.join(expanded, keys, "inner")
     residual = within(F.col(x), F.col(y), F.col(rx), F.col(ry), F.lit(float(d)))
     return joined.where(residual).select(*left.columns, *right.columns)
 

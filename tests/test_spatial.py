@@ -135,3 +135,16 @@ def test_join_keeps_payload_and_suffixes(spark):
     joined = sp.distance_join(a, a, 1.0)
     assert joined.columns == ["id", "x", "y", "tag", "id_right", "x_right", "y_right", "tag_right"]
     assert joined.where(F.col("tag_right") == "a").count() == 1
+
+
+def test_salted_shuffle_joins_match_brute_force(spark):
+    rng = random.Random(5)
+    points = _random_points(rng, 300, hot=(0.25, 0.25))
+    rects = _random_rects(rng, 30) + [(7000, 0.2, 0.2, 0.3, 0.3)]
+    pdf, rdf = _points(spark, points), _rects(spark, rects)
+    got = sorted((r.box_id, r.point_id) for r in
+                 sp.range_join(rdf, pdf, broadcast_max_rows=0, salt_rows=10).collect())
+    assert got == _brute_range(points, rects)
+    got = sorted((r.point_id, r.point_id_right) for r in
+                 sp.distance_join(pdf, pdf, 0.05, broadcast_max_rows=0, salt_rows=10).collect())
+    assert got == _brute_distance(points, 0.05)
