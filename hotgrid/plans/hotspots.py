@@ -208,59 +208,32 @@ def parsed_trip_rows(raw: DataFrame) -> DataFrame:
 
 
 def trip_ingest_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """Write readable trips as a table partitioned by pickup date, and the
-    unreadable ones with their fault to a quarantine table, both replacing
-    earlier output so a rerun leaves the same tables. Returns the trip table:
-    trip_id, pickup_ts, x, y, source_file, ingest_ts."""
+    """Parse the raw trips once and write, in one pass, the readable ones as a
+    table partitioned by pickup date (``<path>/rows/kind=trips``) and the
+    unreadable ones with their fault (``<path>/rows/kind=quarantine``).
+    Overwrite mode makes a rerun leave the same tables. Returns the trip
+    table: trip_id, pickup_ts, x, y, source_file, ingest_ts."""
     root = path or inputs.output_dir(spark, "trip_ingest_table")
     rows = parsed_trip_rows(load_table(spark, tables_dir, inputs.TRIPS))
-    good = rows.where(F.col("reason").isNull()).select(*INGEST_COLUMNS).withColumn(
-        "pickup_date", F.to_date("pickup_ts"))
-    good.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{root}/trips")
-    bad = rows.where(F.col("reason").isNotNull()).select(
-        "trip_id", "pickup_datetime", "pickup_point", "source_file", "ingest_ts", "reason")
-    bad.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/trips").select(*INGEST_COLUMNS)
-
-
-# -- regions --------------------------------------------------------------------
-
-# Cells pack into one long per cell, 21 bits per axis, in (cx, cy, cz) order,
-# so the smallest packed id of a region is its smallest cell.
-_BITS = 21
-_BIAS = 1 << (_BITS - 1)
-
-
-def _pack(cx, cy, cz):
-    return ((cx + _BIAS).cast("bigint") * (1 << (2 * _BITS)) + (cy + _BIAS).cast("bigint") * (1 << _BITS)
-            + (cz + _BIAS).cast("bigint"))
-
-
-def _unpack(col, axis: int):
-    shift = (2 - axis) * _BITS
-    return (F.shiftright(col, shift).bitwiseAND((1 << _BITS) - 1) - _BIAS).cast("int")
+    valid = F.col("reason").isNull()
+    out = rows.select(
+        F.when(valid, F.lit("trips")).otherwise(F.lit("quarantine")).alias("kind"),
+        *INGEST_COLUMNS,
+        F.when(~valid, F.col("pickup_datetime")).alias("pickup_datetime"),
+        F.when(~valid, F.col("pickup_point")).alias("pickup_point"),
+        "reason",
+        F.when(valid, F.to_date("pickup_ts")).alias("pickup_date"),
+    )
+    out.write.mode("overwrite").partitionBy("kind", "pickup_date").parquet(f"{root}/rows")
+    return read_ingested(spark, root)
 
 
-# Half of the 26 neighbour offsets; each link is found once from its smaller end.
-_FORWARD = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1) if (i, j, k) > (0, 0, 0)]
+def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The trip table written by :func:`trip_ingest_table` under ``root``."""
+    return spark.read.parquet(f"{root}/rows/kind=trips").select(*INGEST_COLUMNS)
 
 
-def hot_spot_regions(spark: SparkSession, tables_dir: str, z: float = SIGNIFICANCE) -> DataFrame:
-    """Cells with g_score >= z grouped into regions of cells touching on a
-    face, edge or corner: cx, cy, cz, g_score, region_cx, region_cy,
-    region_cz (the region's smallest cell), region_size."""
-    hot = _scored(spark, tables_dir).where(F.col("g_score") >= F.lit(float(z))).select(
-        "cx", "cy", "cz", "g_score", _pack(F.col("cx"), F.col("cy"), F.col("cz")).alias("node")).checkpoint()
-    offsets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(k).alias("k"))
-                                  for i, j, k in _FORWARD]))
-    probes = hot.select("node", "cx", "cy", "cz", offsets.alias("o")).select(
-        F.col("node").alias("src"),
-        _pack(F.col("cx") + F.col("o.i"), F.col("cy") + F.col("o.j"), F.col("cz") + F.col("o.k")).alias("dst"))
-    links = probes.join(hot.select(F.col("node").alias("dst")), "dst")
-    comps = components.connected_components(links, "src", "dst")
-    labelled = components.label_nodes(hot, "node", comps)
-    sizes = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("region_size"))
-    return labelled.join(sizes, "root").select(
-        "cx", "cy", "cz", "g_score",
-        _unpack(F.col("root"), 0).alias("region_cx"), _unpack(F.col("root"), 1).alias("region_cy"),
-        _unpack(F.col("root"), 2).alias("region_cz"), F.col("region_size").cast("bigint"))
+def read_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine written by :func:`trip_ingest_table` under ``root``."""
+    return spark.read.parquet(f"{root}/rows/kind=quarantine").select(
+        "trip_id", "pickup_datetime", "pickup_point", "source_file", "ingest_ts", "reason")

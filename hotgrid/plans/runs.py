@@ -5,13 +5,11 @@ tasks, each a task name followed by its parameters. Splitting and validating
 tasks is done with Spark over the whole request table; the counts are a
 handful of set-based Spark jobs (one per kind of task, not one per task);
 only the final file writes go task by task, since each task names its own
-output folder.
+output folder; they are submitted as concurrent Spark jobs.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from hotgrid.plans import inputs
 from hotgrid.plans.hotspots import TOP_CELLS, hot_cell_lines, hot_cells
 from hotgrid.plans.spatial import hot_zone_lines, zone_counts
 from hotgrid.sources.tables import load_table
-from hotgrid.sources.text import count_report_lines, write_lines
+from hotgrid.sources.text import count_report_lines, write_many
 
 RUN_COLUMNS = ["request_id", "task_index", "task", "output_path", "status", "n_rows"]
 
@@ -68,15 +66,6 @@ def _target(spark: SparkSession, root: str, output_path: str) -> str:
     return f"{root.rstrip('/')}/{output_path.lstrip('/')}"
 
 
-# Task outputs are small; their writes are submitted as concurrent Spark jobs.
-WRITERS = 8
-
-
-def _write_all(jobs: list) -> None:
-    with ThreadPoolExecutor(max_workers=WRITERS) as pool:
-        for done in [pool.submit(fn, *args) for fn, *args in jobs]:
-            done.result()
-
 
 # -- point queries ------------------------------------------------------------------
 
@@ -158,8 +147,8 @@ def spatial_query_run(spark: SparkSession, tables_dir: str, root: str | None = N
     jobs = []
     for row in result.where(F.col("status") == "ok").select("request_id", "task_index", "output_path").collect():
         mine = result.where((F.col("request_id") == row["request_id"]) & (F.col("task_index") == row["task_index"]))
-        jobs.append((write_lines, count_report_lines(mine, "task", "n_rows"), _target(spark, root, row["output_path"])))
-    _write_all(jobs)
+        jobs.append((count_report_lines(mine, "task", "n_rows"), _target(spark, root, row["output_path"])))
+    write_many(jobs)
     return result
 
 
@@ -193,7 +182,7 @@ def hotspot_run(spark: SparkSession, tables_dir: str, root: str | None = None) -
         else:
             lines[task] = hot_cell_lines(hot_cells(spark, tables_dir, TOP_CELLS)).checkpoint()
         sizes[task] = lines[task].count()
-    _write_all([(write_lines, lines[r["task"]], _target(spark, root, r["output_path"])) for r in todo])
+    write_many([(lines[r["task"]], _target(spark, root, r["output_path"])) for r in todo])
     size_of = F.create_map(*[x for t, c in sizes.items() for x in (F.lit(t), F.lit(c))]) if sizes else None
     n_rows = F.when(F.col("status") == "ok", size_of[F.col("task")]) if size_of is not None else F.lit(None)
     return tasks.select("request_id", "task_index", "task", "output_path", "status",

@@ -17,7 +17,7 @@ from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
 from hotgrid.sources.tables import load_table, point_quarantine as _point_quarantine
 from hotgrid.sources.tables import rect_quarantine, trip_quarantine as _trip_quarantine
-from hotgrid.sources.text import write_count_report, write_lines
+from hotgrid.sources.text import write_count_report, write_lines, write_many
 
 # Default query parameters. Landmark queries use a rectangle and a centre in
 # central Illinois; trip queries use a rectangle and a centre in midtown
@@ -266,8 +266,8 @@ def spatial_count_report(
     count) to its own folder, and return query, n_rows."""
     counts = spatial_counts(spark, tables_dir, rect, center, d1, d2).checkpoint()
     root = path or inputs.output_dir(spark, "spatial_count_report")
-    for name in ("rangequery", "rangejoinquery", "distancequery", "distancejoinquery"):
-        write_count_report(counts.where(F.col("query") == name), f"{root}/{name}")
+    names = ("rangequery", "rangejoinquery", "distancequery", "distancejoinquery")
+    write_many([(counts.where(F.col("query") == n), f"{root}/{n}") for n in names], writer=write_count_report)
     return counts
 
 

@@ -11,6 +11,8 @@ two-line count report, always replacing earlier output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -109,3 +111,12 @@ def count_report_lines(counts: DataFrame, name_col: str = "query", count_col: st
 def write_count_report(counts: DataFrame, path: str, name_col: str = "query", count_col: str = "n_rows") -> None:
     """Write a one-row count as the two-line report: query name, then count."""
     write_lines(count_report_lines(counts, name_col, count_col), path)
+
+
+def write_many(writes: list[tuple[DataFrame, str]], writer=None, threads: int = 8) -> None:
+    """Run several small writes as concurrent Spark jobs (``writer(df, path)``,
+    default :func:`write_lines`); the first failure is raised."""
+    writer = writer or write_lines
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for done in [pool.submit(writer, df, path) for df, path in writes]:
+            done.result()
