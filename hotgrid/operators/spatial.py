@@ -407,3 +407,35 @@ def count_pairs_within(left: DataFrame, right: DataFrame, d: float, x: str = "x"
     rw = right.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
     pairs = distance_join(lw, rw, d)
     return pairs.agg(F.coalesce(F.sum(F.col(w) * F.col(f"{w}_right")), F.lit(0)).cast("bigint").alias("n_pairs"))
+
+
+# --------------------------------------------------------------------------
+# Counts and zone summaries
+# --------------------------------------------------------------------------
+
+
+def count_matches(df: DataFrame, name: str) -> DataFrame:
+    """One row (query, n_rows): the row count of a query result under a name."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("query"), "n_rows")
+
+
+def hot_zones(
+    points: DataFrame,
+    zones: DataFrame,
+    include_empty: bool = False,
+    text_col: str = "rectangle",
+    x: str = "x",
+    y: str = "y",
+) -> DataFrame:
+    """(rectangle, n_points) per zone text, bytewise by text.
+
+    n_points counts (zone row, point row) pairs with the point in the box, so
+    a text on two zone rows counts twice. Texts without points are left out
+    unless ``include_empty``, which lists every text with 0.
+    """
+    counts = count_points_in_rects(zones, points, text_col, x, y)
+    if include_empty:
+        texts = zones.select(text_col).distinct()
+        counts = texts.join(counts, text_col, "left").select(
+            text_col, F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))
+    return counts.select(text_col, "n_points").orderBy(text_col)

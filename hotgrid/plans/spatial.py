@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
-from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, register_spatial_functions
+from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
 from hotgrid.operators import components
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
@@ -162,18 +162,14 @@ def zone_counts(spark: SparkSession, tables_dir: str, point_keys: tuple[str, ...
 def hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per zone text holding at least one, bytewise by text:
     rectangle, n_points. A text on two zone rows counts twice."""
-    return zone_counts(spark, tables_dir).orderBy("rectangle")
+    trips = inputs.trips(spark, tables_dir, need_time=False)
+    return sp.hot_zones(trips, inputs.zones(spark, tables_dir))
 
 
 def hot_zones_include_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per readable zone text, empty ones with 0: rectangle, n_points."""
-    texts = inputs.zones(spark, tables_dir).select("rectangle").distinct()
-    counts = zone_counts(spark, tables_dir)
-    return (
-        texts.join(counts, "rectangle", "left")
-        .select("rectangle", F.coalesce("n_points", F.lit(0)).cast("bigint").alias("n_points"))
-        .orderBy("rectangle")
-    )
+    trips = inputs.trips(spark, tables_dir, need_time=False)
+    return sp.hot_zones(trips, inputs.zones(spark, tables_dir), include_empty=True)
 
 
 def hot_zones_top_k(spark: SparkSession, tables_dir: str, k: int = TOP_ZONES) -> DataFrame:
@@ -274,28 +270,25 @@ def spatial_count_report(
 # -- hand-written SQL ------------------------------------------------------------
 
 
-def _register_sql_tables(spark: SparkSession, tables_dir: str) -> None:
-    register_spatial_functions(spark)
-    for name in (inputs.POINTS, inputs.BOXES):
-        load_table(spark, tables_dir, name).createOrReplaceTempView(name)
+def _sql_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return {name: load_table(spark, tables_dir, name) for name in (inputs.POINTS, inputs.BOXES)}
 
 
 def spatial_sql_contains(spark: SparkSession, tables_dir: str, cell: float | None = None) -> DataFrame:
     """Boxes and points paired in SQL through ST_Contains on their raw texts:
     box_id, point_id. The cell size defaults to the boxes' median extent,
     widened so that the largest box covers at most 64 cells per axis."""
-    _register_sql_tables(spark, tables_dir)
     if cell is None:
         plan = sp.plan_levels(inputs.boxes(spark, tables_dir))
         cell = max(plan.widths[0], plan.widths[-1] * sp.MAX_SPAN / 64)
-    return spark.sql(CONTAINS_JOIN_SQL, args={"cell": float(cell)})
+    return spatial_sql(spark, CONTAINS_JOIN_SQL, {"cell": float(cell)}, **_sql_tables(spark, tables_dir))
 
 
 def spatial_sql_within(spark: SparkSession, tables_dir: str, d: float = JOIN_DISTANCE) -> DataFrame:
     """Ordered pairs of points within ``d`` in SQL through ST_Within on their
     raw texts: point_id, point_id_right."""
-    _register_sql_tables(spark, tables_dir)
-    return spark.sql(WITHIN_JOIN_SQL, args={"cell": sp.bucket_width(d), "d": float(d)})
+    args = {"cell": sp.bucket_width(d), "d": float(d)}
+    return spatial_sql(spark, WITHIN_JOIN_SQL, args, **_sql_tables(spark, tables_dir))
 
 
 # -- clusters -------------------------------------------------------------------

@@ -148,3 +148,33 @@ def test_salted_shuffle_joins_match_brute_force(spark):
     got = sorted((r.point_id, r.point_id_right) for r in
                  sp.distance_join(pdf, pdf, 0.05, broadcast_max_rows=0, salt_rows=10).collect())
     assert got == _brute_distance(points, 0.05)
+
+
+def test_counts_zones_and_text_order(spark):
+    pts = _points(spark, [(1, 1.0, 1.0)])
+    zones = spark.createDataFrame(
+        [(1, "0,0,2,2", 0.0, 0.0, 2.0, 2.0), (2, "0,0,2,2", 0.0, 0.0, 2.0, 2.0), (3, "5,5,6,6", 5.0, 5.0, 6.0, 6.0)],
+        "zone_id long, rectangle string, xmin double, ymin double, xmax double, ymax double")
+    assert [tuple(r) for r in sp.hot_zones(pts, zones).collect()] == [("0,0,2,2", 2)]
+    assert [tuple(r) for r in sp.hot_zones(pts, zones, include_empty=True).collect()] == [("0,0,2,2", 2), ("5,5,6,6", 0)]
+    texts = spark.createDataFrame(
+        [(1, "-74.1,40.6,-73.0,40.8", -74.1, 40.6, -73.0, 40.8), (2, "-73.9,40.6,-73.0,40.8", -73.9, 40.6, -73.0, 40.8)],
+        "zone_id long, rectangle string, xmin double, ymin double, xmax double, ymax double")
+    inside = _points(spark, [(1, -73.5, 40.7)])
+    assert [r.rectangle for r in sp.hot_zones(inside, texts).collect()] == ["-73.9,40.6,-73.0,40.8",
+                                                                            "-74.1,40.6,-73.0,40.8"]
+    assert [tuple(r) for r in sp.count_matches(inside, "rangequery").collect()] == [("rangequery", 1)]
+
+
+def test_spatial_sql_predicates(spark):
+    from hotgrid.functions.sql import spatial_sql
+
+    boxes = spark.createDataFrame([(1, "2,2,0,0"), (2, "bad"), (3, None)], "box_id long, bounds string")
+    pts = spark.createDataFrame([(10, "1,1"), (11, "2,2"), (12, "3,3"), (13, None), (14, "x,y")],
+                                "point_id long, location string")
+    rows = spatial_sql(spark, "SELECT b.box_id, p.point_id FROM b, p WHERE ST_Contains(b.bounds, p.location)",
+                       b=boxes, p=pts).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 10), (1, 11)]
+    rows = spatial_sql(spark, "SELECT a.point_id, c.point_id AS other FROM p a, p c "
+                              "WHERE ST_Within(a.location, c.location, :d)", {"d": 1.5}, p=pts).collect()
+    assert sorted(tuple(r) for r in rows) == [(10, 10), (10, 11), (11, 10), (11, 11), (11, 12), (12, 11), (12, 12)]
