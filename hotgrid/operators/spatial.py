@@ -137,10 +137,12 @@ def distance_query(points: DataFrame, center: tuple[float, float], d: float, x:
 
 @dataclass(frozen=True)
 class LevelPlan:
-    """Bucket widths per level and the levels that hold rectangles."""
+    """Bucket widths per level, the levels that hold rectangles, and how many
+    (rectangle, bucket) rows the rectangles expand to."""
 
     widths: tuple[float, ...]
     levels: tuple[int, ...]
+    n_bucket_rows: int
 
     def width_of(self, level: Column) -> Column:
         return F.element_at(F.array(*[F.lit(w) for w in self.widths]), level + 1)
@@ -150,8 +152,9 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     """Choose the base cell and the levels for a set of rectangles.
 
     Without ``cell_size`` the base cell is the median of the rectangles'
-    larger side, found with one approximate-percentile aggregate. The levels
-    in use come from a second one-row aggregate.
+    larger side, found with one approximate-percentile aggregate. A second
+    one-row aggregate finds the levels in use and the number of bucket rows
+    the rectangles expand to, which decides whether that side is broadcast.
     """
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     stats = rects.agg(F.percentile_approx(extent, 0.5).alias("median"), F.max(extent).alias("largest")).first()
@@ -164,12 +167,13 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     while cell_size * float(FANOUT) ** top * MAX_SPAN < largest and top < 400:
         top += 1
     widths = tuple(cell_size * float(FANOUT) ** k for k in range(top + 1))
-    plan = LevelPlan(widths, tuple(range(top + 1)))
-    if top == 0:
-        return plan
-    present = rects.select(_rect_level(plan).alias("level")).agg(F.collect_set("level").alias("levels")).first()
-    levels = tuple(sorted(present["levels"])) if present and present["levels"] else (0,)
-    return LevelPlan(widths, levels)
+    draft = LevelPlan(widths, tuple(range(top + 1)), 0)
+    level = _rect_level(draft) if top else F.lit(0)
+    w = draft.width_of(level)
+    cells = (_cell(F.col("xmax"), w) - _cell(F.col("xmin"), w) + 1) * (_cell(F.col("ymax"), w) - _cell(F.col("ymin"), w) + 1)
+    row = rects.agg(F.collect_set(level).alias("levels"), F.sum(cells).alias("rows")).first()
+    levels = tuple(sorted(row["levels"])) if row and row["levels"] else (0,)
+    return LevelPlan(widths, levels, int(row["rows"] or 0) if row else 0)
 
 
 def _cell(value: Column, width: Column) -> Column:
@@ -231,7 +235,7 @@ def range_join(
     rb = rect_buckets(rects, plan)
     pb = point_buckets(points, plan, x, y)
     keys = [f"{_B}level", f"{_B}bx", f"{_B}by"]
-    if _fits(rb, broadcast_max_rows):
+    if plan.n_bucket_rows <= broadcast_max_rows:
         rb = F.broadcast(rb)
     elif salt_rows:
         pb, rb, keys = salt_hot_keys(pb, rb, keys, salt_rows)
@@ -265,7 +269,7 @@ def count_points_in_rects(
     plan = plan_levels(rects, cell_size)
     rb = rect_buckets(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), plan)
     w = f"{_B}w"
-    fits = _fits(rb, broadcast_max_rows)
+    fits = plan.n_bucket_rows <= broadcast_max_rows
     if fits:
         rb = F.broadcast(rb)
     if fits or not collapse:
@@ -293,7 +297,7 @@ def count_points_in_any_rect(
     locs = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
     plan = plan_levels(rects, cell_size)
     rb = rect_buckets(rects.select("xmin", "ymin", "xmax", "ymax"), plan)
-    if _fits(rb, BROADCAST_MAX_ROWS):
+    if plan.n_bucket_rows <= BROADCAST_MAX_ROWS:
         rb = F.broadcast(rb)
     pb = point_buckets(locs, plan)
     cond = [pb[c] == rb[c] for c in (f"{_B}level", f"{_B}bx", f"{_B}by")] + [
@@ -324,7 +328,7 @@ def count_rects_over_points(
     boxes = rects.groupBy("xmin", "ymin", "xmax", "ymax").agg(F.count(F.lit(1)).alias(f"{_B}w"))
     plan = plan_levels(boxes, cell_size)
     rb = rect_buckets(boxes, plan)
-    if _fits(rb, broadcast_max_rows):
+    if plan.n_bucket_rows <= broadcast_max_rows:
         rb = F.broadcast(rb)
     pb = point_buckets(points.select(*keys, F.col(x).alias(f"{_B}x"), F.col(y).alias(f"{_B}y")), plan,
                        f"{_B}x", f"{_B}y")
