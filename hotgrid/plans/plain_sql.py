@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs in this package, in the DuckDB dialect.
+"""Plain SQL statements of what each job in this package returns (DuckDB dialect).
 
 Each statement states what a job returns in the plainest form: naive theta
 joins (no buckets), a 27-way band self-join for neighbourhoods, and window
@@ -325,7 +325,7 @@ HOT_CELLS_DAY_OF_YEAR_SQL = _with(_TRIPS, _cube_by("0", 366, "dayofyear(pickup_t
 HOT_CELLS_PER_MONTH_SQL = _with(_TRIPS, _cube_by("strftime(pickup_ts, '%Y-%m')", 31, "day(pickup_ts)")) + (
     "SELECT k AS month, rank, cx, cy, cz, g_score FROM kranked WHERE rank <= 50")
 
-REFERENCE_SQL = {
+PLAIN_SQL = {
     "read_points": READ_POINTS_SQL,
     "read_rectangles": READ_RECTANGLES_SQL,
     "read_zones": READ_ZONES_SQL,

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as the DuckDB statement,
+"""Every job with a plain SQL statement returns the same rows as that DuckDB statement,
 on the sf0.01 tables and on the small table set with nulls and repeats."""
 
 import os
@@ -7,9 +7,9 @@ import pytest
 
 from frames import assert_same_rows, duck
 from hotgrid.plans import hotspots, spatial
-from hotgrid.plans.reference_sql import REFERENCE_SQL
+from hotgrid.plans.plain_sql import PLAIN_SQL
 
-JOBS = {name: getattr(spatial, name, None) or getattr(hotspots, name) for name in REFERENCE_SQL}
+JOBS = {name: getattr(spatial, name, None) or getattr(hotspots, name) for name in PLAIN_SQL}
 ORDERED = {"hot_zones", "hot_zones_include_empty"}
 
 
@@ -22,8 +22,8 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_root, name):
+def test_job_matches_plain_sql(spark, data_root, name):
     for folder in _folders(data_root):
         got = JOBS[name](spark, folder).toPandas()
-        want = duck(folder).execute(REFERENCE_SQL[name]).df()
+        want = duck(folder).execute(PLAIN_SQL[name]).df()
         assert_same_rows(got, want, ordered=name in ORDERED)
