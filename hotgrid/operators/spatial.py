@@ -13,7 +13,7 @@ broadcast) on the bucket and compare only pairs that share one.
   rows. A pair meets in exactly one bucket, so no de-duplication is needed
   and bag semantics hold.
 * Distance join: buckets slightly wider than d; one side expands to its 3x3
-  neighbourhood.
+  neighbourhood (a self join to half of it, emitting both orders).
 
 Which side is broadcast is decided by counting the expanded side against a
 row limit. Beyond it both sides are hash-partitioned on the bucket, and
@@ -365,6 +365,50 @@ def _own_bucket(df: DataFrame, x: str, y: str, width: float) -> DataFrame:
     return df.withColumns({f"{_B}bx": bucket_index(F.col(x), width), f"{_B}by": bucket_index(F.col(y), width)})
 
 
+# The own bucket and the four "forward" neighbours: every unordered pair of
+# adjacent buckets appears exactly once among these offsets.
+_HALF = [(0, 0), (1, -1), (1, 0), (1, 1), (0, 1)]
+
+
+def _self_distance_join(df: DataFrame, d: float, x: str, y: str, suffix: str, salt_rows: int | None,
+                        broadcast_max_rows: int) -> DataFrame:
+    """Self join within d over half of the 3x3 neighbourhood.
+
+    Pairs in the same bucket come out in both orders by themselves; a pair
+    found through a forward neighbour is emitted in both orders with one
+    inline(), so the join runs once and each ordered pair appears once.
+    """
+    width = bucket_width(d)
+    right = df.withColumnsRenamed({c: f"{c}{suffix}" for c in df.columns})
+    rx, ry = f"{x}{suffix}", f"{y}{suffix}"
+    offsets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _HALF]))
+    expanded = (
+        right.withColumn(f"{_B}o", offsets)
+        .withColumn(f"{_B}same", (F.col(f"{_B}o.i") == 0) & (F.col(f"{_B}o.j") == 0))
+        .withColumn(f"{_B}bx", bucket_index(F.col(rx), width) + F.col(f"{_B}o.i"))
+        .withColumn(f"{_B}by", bucket_index(F.col(ry), width) + F.col(f"{_B}o.j"))
+        .drop(f"{_B}o")
+    )
+    own = _own_bucket(df, x, y, width)
+    keys = [f"{_B}bx", f"{_B}by"]
+    if _fits(df, broadcast_max_rows // len(_HALF)):
+        expanded = F.broadcast(expanded)
+    elif salt_rows:
+        own, expanded, keys = salt_hot_keys(own, expanded, keys, salt_rows)
+    joined = own.join(expanded, keys, "inner").where(within(F.col(x), F.col(y), F.col(rx), F.col(ry), F.lit(float(d))))
+    left_cols = [F.col(c) for c in df.columns]
+    right_cols = [F.col(f"{c}{suffix}") for c in df.columns]
+    forward = F.struct(*[c.alias(f"l{i}") for i, c in enumerate(left_cols)],
+                       *[c.alias(f"r{i}") for i, c in enumerate(right_cols)])
+    backward = F.struct(*[c.alias(f"l{i}") for i, c in enumerate(right_cols)],
+                        *[c.alias(f"r{i}") for i, c in enumerate(left_cols)])
+    both = F.when(F.col(f"{_B}same"), F.array(forward)).otherwise(F.array(forward, backward))
+    return joined.select(F.inline(both)).select(
+        *[F.col(f"l{i}").alias(c) for i, c in enumerate(df.columns)],
+        *[F.col(f"r{i}").alias(f"{c}{suffix}") for i, c in enumerate(df.columns)],
+    )
+
+
 def distance_join(
     left: DataFrame,
     right: DataFrame,
@@ -379,8 +423,11 @@ def distance_join(
 
     Output: all left columns, then all right columns (clashing names get
     ``suffix``). Joining a DataFrame with itself keeps (a, a), (a, b) and
-    (b, a). A negative ``d`` gives no rows.
+    (b, a); passing the same DataFrame object twice takes the half-
+    neighbourhood plan. A negative ``d`` gives no rows.
     """
+    if left is right and (d >= 0 and not math.isnan(d)):
+        return _self_distance_join(left, float(d), x, y, suffix, salt_rows, broadcast_max_rows)
     right = _suffix_clashes(left, right, suffix)
     rx = x if x not in left.columns else f"{x}{suffix}"
     ry = y if y not in left.columns else f"{y}{suffix}"
@@ -408,7 +455,8 @@ def count_pairs_within(left: DataFrame, right: DataFrame, d: float, x: str = "x"
     """
     w = f"{_B}w"
     lw = left.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
-    rw = right.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
+    rw = lw if left is right else right.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(
+        F.count(F.lit(1)).alias(w))
     pairs = distance_join(lw, rw, d)
     return pairs.agg(F.coalesce(F.sum(F.col(w) * F.col(f"{w}_right")), F.lit(0)).cast("bigint").alias("n_pairs"))
 
