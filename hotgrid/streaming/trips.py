@@ -203,11 +203,17 @@ def _stamp(value) -> F.Column:
 
 def _previous_max(spark: SparkSession, state: str, batch_id: int):
     """Largest valid pickup time over batches before ``batch_id`` (or None).
-    Only the one-row state of the latest earlier batch is read."""
-    saved = _read_state(spark, state)
+
+    Batch ids are consecutive and every batch writes its state, so only the
+    one-row state of batch ``batch_id - 1`` is read, however long the stream
+    has run.
+    """
+    if batch_id == 0:
+        return None
+    saved = _read_state(spark, f"{state}/batch_id={batch_id - 1}")
     if saved is None:
         return None
-    row = saved.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).select("max_pickup").first()
+    row = saved.select("max_pickup").first()
     return row["max_pickup"] if row else None
 
 
@@ -278,12 +284,8 @@ def zone_daily_counts(
         on_time = with_prior_max(valid, previous).where(~F.coalesce(_is_late(), F.lit(False)))
         on_time = on_time.withColumn("pickup_date", F.to_date("pickup_ts"))
         counts = sp.count_points_in_rects(zones, on_time, "rectangle", point_keys=("pickup_date",))
-        saved = _read_state(spark, f"{state}/open")
-        if saved is None:
-            open_days = counts.limit(0)
-        else:
-            last = saved.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            open_days = saved.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        saved = _read_state(spark, f"{state}/open/batch_id={batch_id - 1}") if batch_id > 0 else None
+        open_days = counts.limit(0) if saved is None else saved.select("rectangle", "pickup_date", "n_points")
         merged = open_days.unionByName(counts).groupBy("rectangle", "pickup_date").agg(
             F.sum("n_points").cast("bigint").alias("n_points"))
         newest = valid.agg(F.max("pickup_ts").alias("m")).first()["m"]
