@@ -71,6 +71,36 @@ def parse_numbers(text: Column, n: int, strip_parens: bool = False) -> list[Colu
     return [F.when(ok, v) for v in values]
 
 
+def number_parts(text: Column, n: int, strip_parens: bool = False, prefix: str = "_hg_") -> dict[str, Column]:
+    """The unconditional pieces of parsing n comma-separated numbers.
+
+    Returns named columns: the comma count, and per field its cast value and
+    whether it holds only decimal characters. None of them sits inside a
+    conditional, so Spark's common-subexpression elimination shares the
+    trimmed text and each field between them; :func:`assemble_numbers` then
+    combines the pieces into the n values.
+    """
+    if strip_parens:
+        text = F.replace(F.replace(text, F.lit("("), F.lit("")), F.lit(")"), F.lit(""))
+    t = F.trim(text)
+    parts = {f"{prefix}commas": F.length(t) - F.length(F.replace(t, F.lit(","), F.lit("")))}
+    for i in range(n):
+        field = F.trim(F.substring_index(F.substring_index(t, ",", i + 1), ",", -1))
+        parts[f"{prefix}chars{i}"] = F.length(F.translate(field, DECIMAL_CHARS, "")) == 0
+        parts[f"{prefix}value{i}"] = field.try_cast("double")
+    return parts
+
+
+def assemble_numbers(n: int, prefix: str = "_hg_") -> list[Column]:
+    """The n finite values from the columns of :func:`number_parts`, all null
+    unless there are exactly n fields and each is a finite decimal."""
+    ok = F.col(f"{prefix}commas") == n - 1
+    for i in range(n):
+        ok = ok & F.col(f"{prefix}chars{i}") & (F.abs(F.col(f"{prefix}value{i}")) < F.lit(_INF))
+    ok = F.coalesce(ok, F.lit(False))
+    return [F.when(ok, F.col(f"{prefix}value{i}")) for i in range(n)]
+
+
 def point_fields(text: Column, strip_parens: bool = False) -> tuple[Column, Column]:
     """(x, y) from 'x,y' text; both null unless exactly two finite numbers."""
     x, y = parse_numbers(text, 2, strip_parens)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.functions.geometry import parse_wallclock, point_fields, rect_fields
+from hotgrid.functions.geometry import assemble_numbers, number_parts, parse_wallclock
 
 ON_ERROR = ("drop", "fail")
 
@@ -54,16 +54,29 @@ def materialize(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return staged.select(*[F.col(c) for c in df.columns], F.inline(F.array(F.col(packed))))
 
 
+def _with_numbers(df: DataFrame, text_col: str, names: list[str], strip_parens: bool,
+                  extra: dict[str, Column] | None = None) -> DataFrame:
+    """Parse ``len(names)`` comma-separated numbers of ``text_col`` into
+    ``names`` (all null when unreadable), in two steps: the raw pieces behind
+    a :func:`materialize` boundary, then the values from those attributes."""
+    parts = number_parts(F.col(text_col), len(names), strip_parens)
+    staged = materialize(df, {**(extra or {}), **parts})
+    values = assemble_numbers(len(names))
+    return staged.withColumns(dict(zip(names, values))).drop(*parts)
+
+
 def with_point(df: DataFrame, text_col: str, x: str = "x", y: str = "y", strip_parens: bool = False) -> DataFrame:
     """Append parsed x and y (null when the text is unreadable)."""
-    px, py = point_fields(F.col(text_col), strip_parens)
-    return materialize(df, {x: px, y: py})
+    return _with_numbers(df, text_col, [x, y], strip_parens)
 
 
 def with_rect(df: DataFrame, text_col: str) -> DataFrame:
     """Append the normalised box xmin, ymin, xmax, ymax (null when unreadable)."""
-    xmin, ymin, xmax, ymax = rect_fields(F.col(text_col))
-    return materialize(df, {"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax})
+    corners = ["_hg_a", "_hg_b", "_hg_c", "_hg_d"]
+    df = _with_numbers(df, text_col, corners, False)
+    a, b, c, d = (F.col(n) for n in corners)
+    box = {"xmin": F.least(a, c), "ymin": F.least(b, d), "xmax": F.greatest(a, c), "ymax": F.greatest(b, d)}
+    return df.withColumns(box).drop(*corners)
 
 
 def parse_points(
@@ -115,8 +128,7 @@ def with_trip_fields(
 
     The point text may carry parentheses, which are removed before splitting.
     """
-    px, py = point_fields(F.col(point_col), strip_parens=True)
-    return materialize(raw, {"pickup_ts": parse_wallclock(F.col(time_col)), "x": px, "y": py})
+    return _with_numbers(raw, point_col, ["x", "y"], True, {"pickup_ts": parse_wallclock(F.col(time_col))})
 
 
 def parse_trips(
