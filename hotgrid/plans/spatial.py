@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
 from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
 from hotgrid.operators import components
+from hotgrid.operators.ordering import number_rows
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
 from hotgrid.sources.tables import load_table, point_quarantine as _point_quarantine
@@ -199,21 +200,16 @@ def trips_outside_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_zone_lines(counts: DataFrame) -> DataFrame:
-    """'"<rectangle>",<n>' lines numbered in bytewise text order: line_no, line.
-
-    The numbering window has one partition; its input is one row per zone
-    text, which the zone table bounds.
-    """
+    """'"<rectangle>",<n>' lines numbered in bytewise text order: line_no, line."""
     line = F.concat(F.lit('"'), F.col("rectangle"), F.lit('",'), F.col("n_points").cast("string"))
-    return counts.select(
-        F.row_number().over(Window.orderBy("rectangle")).cast("bigint").alias("line_no"), line.alias("line")
-    )
+    numbered = number_rows(counts, ["rectangle"], "line_no")
+    return numbered.select("line_no", line.alias("line"))
 
 
 def hot_zone_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the hot-zone file (quoted text, count; sorted by text) and return
     its lines: line_no, line. ``path`` defaults to the job's output folder."""
-    lines = hot_zone_lines(zone_counts(spark, tables_dir)).checkpoint()
+    lines = hot_zone_lines(zone_counts(spark, tables_dir))
     write_lines(lines, path or inputs.output_dir(spark, "hot_zone_report"))
     return lines
 

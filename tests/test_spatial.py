@@ -178,3 +178,11 @@ def test_spatial_sql_predicates(spark):
     rows = spatial_sql(spark, "SELECT a.point_id, c.point_id AS other FROM p a, p c "
                               "WHERE ST_Within(a.location, c.location, :d)", {"d": 1.5}, p=pts).collect()
     assert sorted(tuple(r) for r in rows) == [(10, 10), (10, 11), (11, 10), (11, 11), (11, 12), (12, 11), (12, 12)]
+
+
+def test_number_rows_is_consecutive_in_order(spark):
+    from hotgrid.operators.ordering import number_rows
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(9)
+    rows = number_rows(df, ["k"], "n").collect()
+    assert sorted((r.n, r.k) for r in rows) == [(i + 1, i) for i in range(5000)]
