@@ -7,10 +7,13 @@ produce files write them before returning.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.geometry import parse_point_text, parse_rect_text
+from hotgrid.functions.geometry import bucket_index, parse_point_text, parse_rect_text
+from hotgrid.functions.geometry import within as sp_within
 from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
 from hotgrid.operators import components
 from hotgrid.operators.ordering import number_rows
@@ -290,23 +293,54 @@ def spatial_sql_within(spark: SparkSession, tables_dir: str, d: float = JOIN_DIS
 # -- clusters -------------------------------------------------------------------
 
 CLUSTER_DISTANCE = 0.01
+# Below this linking distance, cells of side d / sqrt(2) would be so small
+# that rounding in x / side matters; clusters then start from exact locations.
+MIN_CELL_DISTANCE = 1e-6
+
+
+def _location_clusters(pts: DataFrame, d: float) -> DataFrame:
+    """Clusters from exact locations linked by the distance join (for tiny or
+    negative d; a negative d links nothing, so every location stands alone)."""
+    locs = pts.groupBy("x", "y").agg(F.min("point_id").alias("loc"))
+    links = sp.distance_join(locs, locs, float(d)).where(F.col("loc") < F.col("loc_right"))
+    comps = components.connected_components(links, "loc", "loc_right")
+    labelled = components.label_nodes(locs, "loc", comps)
+    rows = pts.join(labelled.select("x", "y", "root"), ["x", "y"])
+    sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return rows.join(sizes, "root").select(
+        "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
 def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DISTANCE) -> DataFrame:
     """Single-linkage clusters of landmark points linked within ``d``:
     point_id, cluster_id (smallest point_id of the cluster), cluster_size.
 
-    Rows with equal coordinates collapse to one location first (they are
-    always linked), so a repeated location adds no edges; locations within
-    ``d`` are linked by the bucketed distance join, and the clusters are the
-    connected components of those links.
+    Points are grouped into square cells of side just under d / sqrt(2): any
+    two points of one cell are within d, so a cell is one node and no pair
+    inside it is ever compared. Cells link when some pair of their points,
+    in cells at most two apart on each axis, lies within d; each pair of
+    cells is examined once, from the smaller cell. The clusters are the
+    connected components of the cell links.
     """
     pts = inputs.points(spark, tables_dir)
-    locs = pts.groupBy("x", "y").agg(F.min("point_id").alias("loc"))
-    links = sp.distance_join(locs, locs, float(d)).where(F.col("loc") < F.col("loc_right"))
-    comps = components.connected_components(links, "loc", "loc_right")
-    labelled = components.label_nodes(locs, "loc", comps)
-    rows = pts.join(labelled.select("x", "y", "root"), ["x", "y"])
+    if d < MIN_CELL_DISTANCE:
+        return _location_clusters(pts, d)
+    side = float(d) / math.sqrt(2.0) * (1 - 1e-6)
+    located = pts.withColumns({"gx": bucket_index(F.col("x"), side), "gy": bucket_index(F.col("y"), side)})
+    cells = located.groupBy("gx", "gy").agg(F.min("point_id").alias("node"))
+    locs = located.select("gx", "gy", "x", "y").distinct().join(cells, ["gx", "gy"])
+    forward = [(i, j) for i in range(-2, 3) for j in range(-2, 3) if (i, j) > (0, 0)]
+    offsets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in forward]))
+    probes = locs.select(
+        F.col("node").alias("src"), F.col("x").alias("sx"), F.col("y").alias("sy"),
+        offsets.alias("o"), "gx", "gy",
+    ).select("src", "sx", "sy", (F.col("gx") + F.col("o.i")).alias("gx"), (F.col("gy") + F.col("o.j")).alias("gy"))
+    near = probes.join(locs.withColumnRenamed("node", "dst"), ["gx", "gy"]).where(
+        sp_within(F.col("sx"), F.col("sy"), F.col("x"), F.col("y"), F.lit(float(d))))
+    links = near.select("src", "dst").distinct()
+    comps = components.connected_components(links, "src", "dst")
+    labelled = components.label_nodes(cells, "node", comps)
+    rows = located.join(labelled.select("gx", "gy", "root"), ["gx", "gy"])
     sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
     return rows.join(sizes, "root").select(
         "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))

@@ -186,3 +186,39 @@ def test_number_rows_is_consecutive_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(9)
     rows = number_rows(df, ["k"], "n").collect()
     assert sorted((r.n, r.k) for r in rows) == [(i + 1, i) for i in range(5000)]
+
+
+def test_point_clusters_match_brute_force(spark, scratch):
+    from hotgrid.plans.spatial import point_clusters
+
+    rng = random.Random(13)  # made-up clustered points, plus a repeated location and an unreadable row
+    rows, pid = [], 1
+    for cx, cy in [(0.0, 0.0), (0.3, 0.3), (1.0, -1.0)]:
+        for _ in range(60):
+            rows.append((pid, f"{cx + rng.uniform(-0.02, 0.02):.6f},{cy + rng.uniform(-0.02, 0.02):.6f}"))
+            pid += 1
+    rows += [(pid, "0.000000,0.000000"), (pid + 1, "0.000000,0.000000"), (pid + 2, "bad")]
+    spark.createDataFrame(rows, "point_id long, location string").write.mode("overwrite").parquet(
+        f"{scratch}/area_points.parquet")
+    pts = [(i, *map(float, t.split(","))) for i, t in rows if t != "bad"]
+    for d in (0.0, 0.003, 0.01):
+        parent = {i: i for i, _, _ in pts}
+
+        def find(a):
+            while parent[a] != a:
+                parent[a] = parent[parent[a]]
+                a = parent[a]
+            return a
+
+        for i, ax, ay in pts:
+            for j, bx, by in pts:
+                if math.sqrt((ax - bx) ** 2 + (ay - by) ** 2) <= d:
+                    ra, rb = find(i), find(j)
+                    parent[max(ra, rb)] = min(ra, rb)
+        roots = {i: find(i) for i, _, _ in pts}
+        members = {}
+        for i, r in roots.items():
+            members.setdefault(r, []).append(i)
+        want = {i: (min(members[r]), len(members[r])) for i, r in roots.items()}
+        got = {r.point_id: (r.cluster_id, r.cluster_size) for r in point_clusters(spark, scratch, d).collect()}
+        assert got == want, d
