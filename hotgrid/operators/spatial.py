@@ -137,43 +137,75 @@ def distance_query(points: DataFrame, center: tuple[float, float], d: float, x:
 
 @dataclass(frozen=True)
 class LevelPlan:
-    """Bucket widths per level, the levels that hold rectangles, and how many
-    (rectangle, bucket) rows the rectangles expand to."""
+    """Bucket widths per level, the level of each size bin, the levels that
+    hold rectangles, and an upper bound on the (rectangle, bucket) rows."""
 
     widths: tuple[float, ...]
     levels: tuple[int, ...]
     n_bucket_rows: int
+    bin_levels: tuple[tuple[int, int], ...] = ()
 
     def width_of(self, level: Column) -> Column:
         return F.element_at(F.array(*[F.lit(w) for w in self.widths]), level + 1)
 
 
-def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
-    """Choose the base cell and the levels for a set of rectangles.
+# Rectangle sizes are binned in quarter octaves for planning: at most a few
+# thousand bins over the whole double range, so the histogram is small.
+BINS_PER_OCTAVE = 4
+
 
-    Without ``cell_size`` the base cell is the median of the rectangles'
-    larger side, found with one approximate-percentile aggregate. A second
-    one-row aggregate finds the levels in use and the number of bucket rows
-    the rectangles expand to, which decides whether that side is broadcast.
+def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
+    """Choose the base cell and the levels for a set of rectangles in one job.
+
+    A histogram of the rectangles' larger side over quarter-octave bins
+    (bounded by the exponent range of a double) comes back to the driver.
+    The base cell, unless given, is the upper edge of the median bin; the
+    levels in use are those any bin can reach; and the expanded row count is
+    bounded from above per bin, so the broadcast decision errs on the side
+    of not broadcasting.
     """
-    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    stats = rects.agg(F.percentile_approx(extent, 0.5).alias("median"), F.max(extent).alias("largest")).first()
-    largest = stats["largest"] if stats and stats["largest"] is not None else 0.0
+    binned = rects.select(size_bin(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")).alias("bin"))
+    counts = {r["bin"]: r["n"] for r in binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).collect()}
+    zero = counts.pop(None, 0)
+    bins = sorted(counts.items())
+    total = zero + sum(n for _, n in bins)
+
+    def edge(b: int) -> float:
+        return 2.0 ** ((b + 1) / BINS_PER_OCTAVE)
+
+    largest = edge(bins[-1][0]) if bins else 0.0
     if cell_size is None:
-        median = stats["median"] if stats and stats["median"] is not None else 0.0
-        cell_size = median if median > 0 else (largest / 64 if largest > 0 else 1.0)
+        cell_size = 1.0 if not bins else largest / 64
+        seen = zero
+        for b, n in bins:
+            seen += n
+            if seen * 2 >= total:
+                cell_size = edge(b) if seen - n > 0 or zero * 2 < total else cell_size
+                break
     cell_size = max(float(cell_size), MIN_WIDTH)
     top = 0
     while cell_size * float(FANOUT) ** top * MAX_SPAN < largest and top < 400:
         top += 1
     widths = tuple(cell_size * float(FANOUT) ** k for k in range(top + 1))
-    draft = LevelPlan(widths, tuple(range(top + 1)), 0)
-    level = _rect_level(draft) if top else F.lit(0)
-    w = draft.width_of(level)
-    cells = (_cell(F.col("xmax"), w) - _cell(F.col("xmin"), w) + 1) * (_cell(F.col("ymax"), w) - _cell(F.col("ymin"), w) + 1)
-    row = rects.agg(F.collect_set(level).alias("levels"), F.sum(cells).alias("rows")).first()
-    levels = tuple(sorted(row["levels"])) if row and row["levels"] else (0,)
-    return LevelPlan(widths, levels, int(row["rows"] or 0) if row else 0)
+
+    def level_of(e: float) -> int:
+        return next((k for k, w in enumerate(widths) if e <= w * MAX_SPAN), len(widths) - 1)
+
+    # Every rectangle of a bin takes the level of the bin's upper edge, so the
+    # levels in use and the row bound follow from the histogram exactly.
+    bin_levels = tuple((b, level_of(edge(b))) for b, _ in bins)
+    levels = {0} if zero else set()
+    rows = zero
+    for (b, n), (_, level) in zip(bins, bin_levels):
+        levels.add(level)
+        rows += n * (math.floor(edge(b) / widths[level]) + 2) ** 2
+    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels)
+
+
+def size_bin(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """Quarter-octave bin of a rectangle's larger side; null for zero size."""
+    extent = F.greatest(xmax - xmin, ymax - ymin)
+    return F.when(extent > 0, F.floor(F.log2(extent) * BINS_PER_OCTAVE))
 
 
 def _cell(value: Column, width: Column) -> Column:
@@ -183,12 +215,12 @@ def _cell(value: Column, width: Column) -> Column:
 
 
 def _rect_level(plan: LevelPlan) -> Column:
-    """Finest level whose cells make the rectangle span at most MAX_SPAN."""
-    extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    level = F.lit(len(plan.widths) - 1)
-    for k in reversed(range(len(plan.widths))):
-        level = F.when(extent <= F.lit(plan.widths[k] * MAX_SPAN), F.lit(k)).otherwise(level)
-    return level
+    """The level of the rectangle's size bin (zero-size rectangles: level 0)."""
+    if not plan.bin_levels:
+        return F.lit(0)
+    table = F.create_map(*[F.lit(v) for pair in plan.bin_levels for v in pair])
+    level = F.try_element_at(table, size_bin(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")))
+    return F.coalesce(level, F.lit(0))
 
 
 def rect_buckets(rects: DataFrame, plan: LevelPlan) -> DataFrame:
