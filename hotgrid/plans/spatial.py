@@ -12,8 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.geometry import bucket_index, parse_point_text, parse_rect_text
-from hotgrid.functions.geometry import within as sp_within
+from hotgrid.functions.geometry import bucket_index, contains, parse_point_text, parse_rect_text, within
 from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
 from hotgrid.operators import components
 from hotgrid.operators.ordering import number_rows
@@ -228,13 +227,16 @@ def spatial_counts(
     """Row counts of the four point queries: query, n_rows."""
     pts = inputs.points(spark, tables_dir)
     boxes = inputs.boxes(spark, tables_dir)
+    xmin, ymin, xmax, ymax = parse_rect_text(rect)
+    px, py = parse_point_text(center)
+    in_rect = contains(F.lit(xmin), F.lit(ymin), F.lit(xmax), F.lit(ymax), F.col("x"), F.col("y"))
+    near = within(F.col("x"), F.col("y"), F.lit(px), F.lit(py), F.lit(float(d1))) & F.lit(float(d1) >= 0)
+    single = pts.agg(F.count_if(in_rect).alias("r"), F.count_if(near).alias("d"))
     parts = [
-        sp.range_query(pts, parse_rect_text(rect)).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit("rangequery").alias("query"), "n_rows"),
+        single.select(F.lit("rangequery").alias("query"), F.col("r").alias("n_rows")),
         sp.count_points_in_rects(boxes.withColumn("_all", F.lit(0)), pts, "_all").select(
             F.lit("rangejoinquery").alias("query"), F.col("n_points").alias("n_rows")),
-        sp.distance_query(pts, parse_point_text(center), float(d1)).agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit("distancequery").alias("query"), "n_rows"),
+        single.select(F.lit("distancequery").alias("query"), F.col("d").alias("n_rows")),
         sp.count_pairs_within(pts, pts, float(d2)).select(
             F.lit("distancejoinquery").alias("query"), F.col("n_pairs").alias("n_rows")),
     ]
@@ -336,7 +338,7 @@ def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DIST
         offsets.alias("o"), "gx", "gy",
     ).select("src", "sx", "sy", (F.col("gx") + F.col("o.i")).alias("gx"), (F.col("gy") + F.col("o.j")).alias("gy"))
     near = probes.join(locs.withColumnRenamed("node", "dst"), ["gx", "gy"]).where(
-        sp_within(F.col("sx"), F.col("sy"), F.col("x"), F.col("y"), F.lit(float(d))))
+        within(F.col("sx"), F.col("sy"), F.col("x"), F.col("y"), F.lit(float(d))))
     links = near.select("src", "dst").distinct()
     comps = components.connected_components(links, "src", "dst")
     labelled = components.label_nodes(cells, "node", comps)
