@@ -26,3 +26,24 @@ def number_rows(df: DataFrame, order: list[Column | str], name: str = "row_no")
     numbered = tagged.join(F.broadcast(sizes), pid)
     value = (F.col("offset") + F.col(pos) - F.col("first") + 1).cast("bigint")
     return numbered.withColumn(name, value).drop(pid, pos, "first", "offset")
+
+
+def max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Append ``name``: the largest ``value`` over rows whose ``order`` is
+    strictly smaller (null for the smallest), without a one-partition window.
+
+    Rows with equal ``order`` are first merged (they do not see each other),
+    the merged rows are range-sorted, each sorted partition reports its
+    largest value, and a row's result combines the partitions before it with
+    the rows before it in its own partition.
+    """
+    pid, best = "_hg_pid", "_hg_best"
+    keyed = df.groupBy(order).agg(F.max(value).alias(best))
+    tagged = keyed.orderBy(order).select("*", F.spark_partition_id().alias(pid)).checkpoint()
+    tops = tagged.groupBy(pid).agg(F.max(best).alias("_hg_top"))
+    earlier_parts = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.select(pid, F.max("_hg_top").over(earlier_parts).alias("_hg_carry"))
+    earlier_rows = Window.partitionBy(pid).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tagged.join(F.broadcast(tops), pid).select(
+        order, F.greatest(F.col("_hg_carry"), F.max(best).over(earlier_rows)).alias(name))
+    return df.join(ranked, order, "left")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -35,6 +35,7 @@ from hotgrid.functions.cells import NYC_GRID, Grid
 from hotgrid.functions.geometry import contains
 from hotgrid.operators import hotspots as hs
 from hotgrid.operators import spatial as sp
+from hotgrid.operators.ordering import max_before
 from hotgrid.sources.tables import trip_fault, with_trip_fields
 
 # Schema of the raw trip records as they arrive.
@@ -220,18 +221,11 @@ def _previous_max(spark: SparkSession, state: str, batch_id: int):
 def with_prior_max(valid: DataFrame, previous) -> DataFrame:
     """Append ``prior_max``: the largest pickup time among valid rows that
     arrived strictly earlier (earlier batches, then earlier ingest times in
-    this batch).
-
-    The running maximum is taken over the batch's distinct arrival times, a
-    bounded set since a batch is at most a few files; rows then join back to
-    their arrival time.
-    """
-    per_arrival = valid.groupBy("ingest_ts").agg(F.max("pickup_ts").alias("arrival_max"))
-    earlier = Window.orderBy("ingest_ts").rowsBetween(Window.unboundedPreceding, -1)
-    running = per_arrival.withColumn("batch_prior", F.max("arrival_max").over(earlier))
+    this batch). The in-batch part is a distributed prefix maximum over the
+    batch's distinct arrival times."""
+    flagged = max_before(valid, "ingest_ts", "pickup_ts", "batch_prior")
     prior = F.greatest(F.col("batch_prior"), _stamp(previous)) if previous is not None else F.col("batch_prior")
-    running = running.select("ingest_ts", prior.alias("prior_max"))
-    return valid.join(running, "ingest_ts", "left")
+    return flagged.withColumn("prior_max", prior).drop("batch_prior")
 
 
 def _is_late() -> F.Column:

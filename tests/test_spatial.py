@@ -222,3 +222,14 @@ def test_point_clusters_match_brute_force(spark, scratch):
         want = {i: (min(members[r]), len(members[r])) for i, r in roots.items()}
         got = {r.point_id: (r.cluster_id, r.cluster_size) for r in point_clusters(spark, scratch, d).collect()}
         assert got == want, d
+
+
+def test_max_before_matches_brute_force(spark):
+    from hotgrid.operators.ordering import max_before
+
+    rng = random.Random(17)
+    rows = [(rng.randint(0, 300), rng.randint(0, 10_000)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "t long, v long").repartition(7)
+    got = sorted((r.t, r.v, r.m) for r in max_before(df, "t", "v", "m").collect())
+    want = sorted((t, v, max((w for s, w in rows if s < t), default=None)) for t, v in rows)
+    assert got == want
