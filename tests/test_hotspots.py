@@ -85,3 +85,22 @@ def test_ties_rank_by_cell(spark):
     big = Grid(step=1.0, x_lo=-5, x_hi=8, y_lo=-5, y_hi=8, z_lo=-5, z_hi=8)
     ranked = [(r.rank, r.cx, r.cy, r.cz) for r in hs.top_cells(hs.getis_ord(cube, big), 3).orderBy("rank").collect()]
     assert ranked == [(1, 0, 0, 3), (2, 0, 3, 0), (3, 3, 0, 0)]
+
+
+def test_hot_cells_operator_ranks_and_columns(spark):
+    # made-up pickups: a busy cell, a quieter neighbour and a lone cell far away
+    rows = []
+    for i in range(30):
+        rows.append((i, dt.datetime(2009, 1, 10, 8), -73.985, 40.755))
+    for i in range(30, 40):
+        rows.append((i, dt.datetime(2009, 1, 10, 9), -73.975, 40.755))
+    rows.append((99, dt.datetime(2009, 1, 20, 9), -73.805, 40.605))
+    trips = spark.createDataFrame(rows, "trip_id long, pickup_ts timestamp_ntz, x double, y double")
+    plain = hs.hot_cells(trips, NYC_GRID, k=2)
+    assert plain.columns == ["rank", "cx", "cy", "cz"]
+    assert [tuple(r) for r in plain.orderBy("rank").collect()] == [(1, -7399, 4075, 10), (2, -7398, 4075, 10)]
+    scored = hs.hot_cells(trips, NYC_GRID, k=5, weights=hs.NEIGHBORS, with_score=True).orderBy("rank").collect()
+    assert [r.rank for r in scored] == [1, 2, 3]
+    # the two neighbours share one block sum, so they tie and rank by cx
+    assert scored[0].g_score == scored[1].g_score > scored[2].g_score
+    assert scored[0].cx < scored[1].cx
