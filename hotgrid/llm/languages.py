@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,10 @@ from hotgrid.llm.text import drop_columns_named, hash_share, is_held_out, per_te
 from hotgrid.sources import load_table
 
 #: Documents learned from, at most about so many, each with its whole text.
-MAX_TRAINING_DOCS = 10_000
+MAX_TRAINING_DOCS = 4_000
 #: Most frequent words, and n-grams of each length, that a model keeps.
 MAX_ITEMS = 50_000
 LONGEST = 5
-#: Words remembered by a task after their first lookup; cleared when full.
-CACHE = 200_000
 UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -43,33 +41,35 @@ def _grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-@dataclass
+@dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
-    #: size 0: words, 1 to LONGEST: n-grams; each item's log frequency by language.
-    logs: dict[int, dict[str, np.ndarray]]
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def word(self, word: str) -> np.ndarray:
-        """Log frequencies of a word, or of its longest known n-grams."""
-        found = self.logs[0].get(word)
-        for n in range(LONGEST, 0, -1) if found is None else ():
-            known = [v for g in _grams(word, n) if (v := self.logs[n].get(g)) is not None]
-            if known:
-                found = sum(known) / len(known)
-                break
-        return np.zeros(len(self.languages)) if found is None else found
+    #: For words, then n-grams from the longest to single letters: the row of each item in ``logs``.
+    places: list[dict[str, int]]
+    #: Log frequency of every item in every language.
+    logs: np.ndarray
+
+    def rows(self, word: str) -> list[int]:
+        """The row of a known word, or those of its longest known n-grams."""
+        found = self.places[0].get(word)
+        if found is not None:
+            return [found]
+        for n, known in zip(range(LONGEST, 0, -1), self.places[1:], strict=True):
+            rows = [i for g in _grams(word, n) if (i := known.get(g)) is not None]
+            if rows:
+                return rows
+        return []
 
     def predict(self, text: bytes) -> dict[str, str | float]:
         words = Counter(_WORD.findall(text.decode("utf-8", "replace").lower()))
         if not words or not self.languages:
             return {"lang_pred": UNKNOWN, "score": 0.0}
-        for w in words.keys() - self.seen.keys():
-            if len(self.seen) > CACHE:
-                self.seen = {}
-            self.seen[w] = self.word(w)
-        logs = [self.seen[w] if w in self.seen else self.word(w) for w in words]
-        total = np.fromiter(words.values(), float, len(words)) @ np.array(logs)
+        rows, weights = [], []
+        for word, n in words.items():
+            own = self.rows(word)
+            rows += own
+            weights += [n / len(own)] * len(own) if own else []
+        total = np.array(weights) @ self.logs[np.array(rows, np.intp)]
         best = int(total.argmax())
         return {"lang_pred": self.languages[best], "score": float(1 / np.exp(total - total[best]).sum())}
 
@@ -106,29 +106,25 @@ def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS)
     kept = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= MAX_ITEMS).collect()
 
     languages = sorted({x["lang"] for r in kept for x in r["by"]})
-    place = {lang: i for i, lang in enumerate(languages)}
-    items: dict[int, list[str]] = {n: [] for n in range(LONGEST + 1)}
-    rows: dict[int, list[np.ndarray]] = {n: [] for n in range(LONGEST + 1)}
-    for r in kept:
-        n = np.full(len(languages), 0.5)
+    column = {lang: i for i, lang in enumerate(languages)}
+    counts_by = np.full((len(kept), len(languages)), 0.5)
+    places: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+    for i, r in enumerate(kept):
+        places[0 if r["size"] == 0 else LONGEST + 1 - r["size"]][r["item"]] = i
         for x in r["by"]:
-            n[place[x["lang"]]] += x["n"]
-        items[r["size"]].append(r["item"])
-        rows[r["size"]].append(n)
-    logs = {}
-    for size, own in items.items():
-        table = np.array(rows[size]).reshape(len(own), len(languages))
-        table = np.log(table / table.sum(0)) if own else table
-        logs[size] = dict(zip(own, table, strict=True))
-    return LanguageModel(languages, logs)
+            counts_by[i, column[x["lang"]]] += x["n"]
+    for known in places:  # frequencies among items of the same size
+        own = list(known.values())
+        counts_by[own] = np.log(counts_by[own] / counts_by[own].sum(0))
+    return LanguageModel(languages, places, counts_by)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Append ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.logs))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predictor():
-        return LanguageModel(*shared.value).predict
+        return shared.value.predict
 
     docs = drop_columns_named(docs, ["lang_pred", "score"])
     found = per_text("text", predictor, "lang_pred string, score double").alias("_found")
