@@ -16,7 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
+# A node with more neighbours than this is joined through a broadcast. There
+# are at most 2 * edges / HOT_DEGREE such nodes.
+HOT_DEGREE = 1_000_000
 
 
 def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -27,21 +29,27 @@ def _canonical(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(e: DataFrame, key: str, low: DataFrame, hot_degree: int) -> DataFrame:
+    """Join every edge with ``low`` (key, m, degree) of its node ``key``."""
+    hot = F.broadcast(low.where(F.col("degree") > hot_degree))
+    return e.join(hot, key).unionByName(e.join(hot, key, "left_anti").join(low, key))
+
+
+def _large_star(e: DataFrame, hot_degree: int) -> DataFrame:
     """Link every node to the smallest node of its larger neighbour's
     neighbourhood: (a, b) becomes (a, min(N(b) + b))."""
     both = e.select(F.col("b").alias("n"), F.col("a").alias("v")).unionByName(
         e.select(F.col("a").alias("n"), F.col("b").alias("v")))
-    low = both.groupBy("n").agg(F.min("v").alias("m"))
-    low = low.select("n", F.least("n", "m").alias("m"))
-    return e.join(low, e["b"] == low["n"]).select("a", F.col("m").alias("b")).where(
+    low = both.groupBy("n").agg(F.min("v").alias("m"), F.count("v").alias("degree"))
+    low = low.select(F.col("n").alias("b"), F.least("n", "m").alias("m"), "degree")
+    return _with_least(e, "b", low, hot_degree).select("a", F.col("m").alias("b")).where(
         F.col("a") != F.col("b")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, hot_degree: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    low = e.groupBy("a").agg(F.min("b").alias("m"))
-    joined = e.join(low, "a")
+    low = e.groupBy("a").agg(F.min("b").alias("m"), F.count("b").alias("degree"))
+    joined = _with_least(e, "a", low, hot_degree)
     spokes = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).where(F.col("a") != F.col("b"))
     centre = low.select("a", F.col("m").alias("b"))
     return spokes.unionByName(centre).distinct()
@@ -57,16 +65,12 @@ def _is_star_forest(e: DataFrame) -> bool:
     return crossing == 0 and multi == 0
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", hot_degree: int = HOT_DEGREE) -> DataFrame:
     """(node, root) for every node of ``edges``; root is the smallest node of
     its component. Nodes are non-null longs; self-loops are ignored."""
     e = _canonical(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        e = _small_star(_large_star(e)).checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    while not _is_star_forest(e):
+        e = _small_star(_large_star(e, hot_degree), hot_degree).checkpoint()
     leaves = e.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = e.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     return leaves.unionByName(roots)
