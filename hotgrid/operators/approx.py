@@ -1,28 +1,52 @@
-"""Sampling helpers for approximate answers.
+"""Estimated pair counts from a grid of point counts.
 
-Estimates come from a seeded Bernoulli sample whose fraction is chosen from
-the input's row count so that the sample holds about ``target`` rows: the
-work after the scan is bounded no matter how large the input grows, and on
-inputs smaller than the target the fraction is 1 and the answer is exact.
-Counts from the sample are scaled by 1 / fraction (Horvitz-Thompson).
+Every point is counted, but only cells are compared: the work after the first
+aggregation is bounded by the occupied area, not by the number of points.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
-
-SEED = 20090101
-
-
-def fraction_for(n_rows: int, target: int) -> float:
-    """Sampling fraction that keeps about ``target`` of ``n_rows`` rows."""
-    if n_rows <= 0 or target >= n_rows:
-        return 1.0
-    return target / n_rows
-
-
-def bernoulli(df: DataFrame, fraction: float, seed: int = SEED) -> DataFrame:
-    """Each row kept independently with probability ``fraction``."""
-    if fraction >= 1.0:
-        return df
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+from pyspark.sql import functions as F
+
+# Cells per distance. Only cell pairs that the distance cuts through are
+# estimated; smaller cells mean fewer of them and more cells.
+PARTS = 6
+
+
+def near_shares(parts: int = PARTS, steps: int = 24) -> list[tuple[int, int, float]]:
+    """(i, j, share): for cells i columns and j rows apart, the share of point
+    pairs within ``parts`` cell widths of each other when the points are
+    spread evenly. Each unordered pair of offsets appears once."""
+    t = (np.arange(-steps, steps) + 0.5) / steps
+    weight = (1 - np.abs(t)) / (1 - np.abs(t)).sum()
+    shares = []
+    for i in range(parts + 2):
+        for j in range(-parts - 1, parts + 2):
+            if (i, j) >= (0, 0):
+                near = (i + t[:, None]) ** 2 + (j + t) ** 2 <= parts**2
+                shares.append((i, j, float(weight @ near @ weight)))
+    return [s for s in shares if s[2] > 0]
+
+
+def estimate_pairs_within(points: DataFrame, d: float, parts: int = PARTS) -> DataFrame:
+    """One row, est_pairs: ordered pairs of points (x, y) within ``d``, each
+    point paired with itself included. Exact for d = 0 and for a negative d."""
+    total = F.coalesce(F.sum("pairs"), F.lit(0.0)).alias("est_pairs")
+    if not d >= 0:
+        return points.limit(0).select(F.lit(0.0).alias("pairs")).agg(total)
+    n = F.count(F.lit(1)).cast("double").alias("n")
+    if d == 0:
+        return points.groupBy("x", "y").agg(n).select((F.col("n") * F.col("n")).alias("pairs")).agg(total)
+    width = F.lit(d / parts)
+    cells = points.groupBy(F.floor(F.col("x") / width).alias("i"), F.floor(F.col("y") / width).alias("j")).agg(n)
+    offsets = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(s if i == j == 0 else 2 * s).alias("share"))
+        for i, j, s in near_shares(parts)]))
+    reach = cells.select("i", "j", F.col("n").alias("m"), offsets.alias("o")).select(
+        (F.col("i") + F.col("o.i")).alias("i"), (F.col("j") + F.col("o.j")).alias("j"),
+        (F.col("m") * F.col("o.share")).alias("m"))
+    # One weight per reached cell, so that each cell meets a single row.
+    reach = reach.groupBy("i", "j").agg(F.sum("m").alias("m"))
+    return reach.join(cells, ["i", "j"]).select((F.col("m") * F.col("n")).alias("pairs")).agg(total)

@@ -50,12 +50,14 @@ def grid_moments(cube: DataFrame, grid: Grid = NYC_GRID, by: tuple[str, ...] = (
     """(by..., n_cells, total, mean, stddev) over all grid cells, empty ones as 0.
 
     avg and stddev_pop over the cube would skip the empty cells, so the sums
-    are divided by the grid size instead. Squares are taken as longs, so
-    counts beyond 46,340 per cell do not overflow.
+    are divided by the grid size instead. Squares are summed as decimals, so
+    billions of trips in a cell do not overflow. An empty cube totals 0.
     """
     n = F.lit(grid.n_cells).cast("bigint")
-    v = F.col("n_points").cast("bigint")
-    agg = cube.groupBy(*by).agg(F.sum(v).alias("total"), F.sum(v * v).alias("sum_sq"))
+    v = F.col("n_points").cast("decimal(19,0)")
+    agg = cube.groupBy(*by).agg(
+        F.coalesce(F.sum(v), F.lit(0)).alias("total"),
+        F.coalesce(F.sum((v * v).cast("decimal(38,0)")), F.lit(0)).alias("sum_sq"))
     mean = F.col("total").cast("double") / n.cast("double")
     var = F.col("sum_sq").cast("double") / n.cast("double") - mean * mean
     return agg.select(

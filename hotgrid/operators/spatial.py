@@ -12,11 +12,11 @@ broadcast) on the bucket and compare only pairs that share one.
   few buckets per axis, so one huge rectangle cannot explode into millions of
   rows. A pair meets in exactly one bucket, so no de-duplication is needed
   and bag semantics hold.
-* Distance join: buckets slightly wider than d; one side expands to its 3x3
+* Distance join: buckets slightly wider than d; the smaller side expands to its 3x3
   neighbourhood (a self join to half of it, emitting both orders).
 
-Which side is broadcast is decided by counting the expanded side against a
-row limit. Beyond it both sides are hash-partitioned on the bucket, and
+The smaller side is broadcast after its expanded rows and bytes were held
+against a limit. Beyond it both sides are hash-partitioned on the bucket, and
 buckets holding more than ``SALT_ROWS`` point rows are split into salted
 sub-buckets (the other side's rows of that bucket are copied to each), so a
 bucket with a third of all rows is spread over many tasks; AQE's skew-join
@@ -35,10 +35,9 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import bucket_index, contains, within
 
-# Rows of an expanded side that may be broadcast to every executor. A bucket
-# row is a few longs and doubles plus the carried columns, so this keeps the
-# broadcast well under the default 8 GB broadcast limit.
+# Rows and bytes of an expanded side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 << 20
 
 # Range-join levels grow by this factor; a rectangle goes to the finest level
 # where its larger side spans at most MAX_SPAN cells.
@@ -54,11 +53,29 @@ WIDTH_PAD = 1e-6
 _B = "_hg_"  # prefix of internal columns
 
 
-def _fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting beyond."""
-    if max_rows <= 0:
-        return False
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes of a row: eight for a plain value, the text or JSON length for others."""
+    total = F.lit(0).cast("bigint")
+    for field in df.schema.fields:
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            total += F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
+        elif kind in ("array", "map", "struct"):
+            total += F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0))
+        else:
+            total += 8
+    return total
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) by one aggregate that sends a single row per task."""
+    one = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)).alias("size")).first()
+    return one["n"], one["size"]
+
+
+def _fits(size: tuple[int, int], copies: int, max_rows: int) -> bool:
+    """Whether ``copies`` of every measured row may be broadcast."""
+    return size[0] * copies <= max_rows and size[1] * copies <= BROADCAST_MAX_BYTES
 
 
 def _suffix_clashes(left: DataFrame, right: DataFrame, suffix: str) -> DataFrame:
@@ -68,10 +85,9 @@ def _suffix_clashes(left: DataFrame, right: DataFrame, suffix: str) -> DataFrame
 
 
 # A bucket holding more point rows than this on the shuffle path is split
-# into ceil(rows / SALT_ROWS) salted sub-buckets (at most MAX_SALT), and the
+# into ceil(rows / SALT_ROWS) salted sub-buckets, and the
 # rectangle or neighbour rows of that bucket are copied to each.
 SALT_ROWS = 2_000_000
-MAX_SALT = 4096
 
 
 def salt_hot_keys(
@@ -91,7 +107,7 @@ def salt_hot_keys(
     hot = (
         many.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > salt_rows)
-        .select(*keys, F.least(F.ceil(F.col("n") / salt_rows), F.lit(MAX_SALT)).cast("int").alias(factor))
+        .select(*keys, F.ceil(F.col("n") / salt_rows).cast("int").alias(factor))
     )
     hot = F.broadcast(hot)
     m = many.withColumn(pos, F.monotonically_increasing_id()).join(hot, keys, "left")
@@ -138,12 +154,16 @@ def distance_query(points: DataFrame, center: tuple[float, float], d: float, x:
 @dataclass(frozen=True)
 class LevelPlan:
     """Bucket widths per level, the level of each size bin, the levels that
-    hold rectangles, and an upper bound on the (rectangle, bucket) rows."""
+    hold rectangles, and upper bounds on the (rectangle, bucket) rows and their bytes."""
 
     widths: tuple[float, ...]
     levels: tuple[int, ...]
     n_bucket_rows: int
     bin_levels: tuple[tuple[int, int], ...] = ()
+    n_bytes: int = 0
+
+    def fits(self, max_rows: int) -> bool:
+        return self.n_bucket_rows <= max_rows and self.n_bytes <= BROADCAST_MAX_BYTES
 
     def width_of(self, level: Column) -> Column:
         return F.element_at(F.array(*[F.lit(w) for w in self.widths]), level + 1)
@@ -164,14 +184,17 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     bounded from above per bin, so the broadcast decision errs on the side
     of not broadcasting.
     """
-    binned = rects.select(size_bin(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")).alias("bin"))
-    counts = {r["bin"]: r["n"] for r in binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n")).collect()}
+    binned = rects.select(size_bin(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax")).alias("bin"),
+                          _row_bytes(rects).alias("size"))
+    found = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).collect()
+    counts = {r["bin"]: r["n"] for r in found}
+    width = {r["bin"]: r["size"] / r["n"] + 24 for r in found}  # with the bucket's key
     zero = counts.pop(None, 0)
     bins = sorted(counts.items())
     total = zero + sum(n for _, n in bins)
 
     def edge(b: int) -> float:
-        return 2.0 ** ((b + 1) / BINS_PER_OCTAVE)
+        return 2.0 ** min((b + 1) / BINS_PER_OCTAVE, 1023)
 
     largest = edge(bins[-1][0]) if bins else 0.0
     if cell_size is None:
@@ -195,11 +218,13 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     # levels in use and the row bound follow from the histogram exactly.
     bin_levels = tuple((b, level_of(edge(b))) for b, _ in bins)
     levels = {0} if zero else set()
-    rows = zero
+    rows, size = zero, zero * width.get(None, 0)
     for (b, n), (_, level) in zip(bins, bin_levels):
         levels.add(level)
-        rows += n * (math.floor(edge(b) / widths[level]) + 2) ** 2
-    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels)
+        own = n * (math.floor(edge(b) / widths[level]) + 2) ** 2
+        rows += own
+        size += own * width[b]
+    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels, int(size))
 
 
 def size_bin(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -267,7 +292,7 @@ def range_join(
     rb = rect_buckets(rects, plan)
     pb = point_buckets(points, plan, x, y)
     keys = [f"{_B}level", f"{_B}bx", f"{_B}by"]
-    if plan.n_bucket_rows <= broadcast_max_rows:
+    if plan.fits(broadcast_max_rows):
         rb = F.broadcast(rb)
     elif salt_rows:
         pb, rb, keys = salt_hot_keys(pb, rb, keys, salt_rows)
@@ -286,6 +311,7 @@ def count_points_in_rects(
     cell_size: float | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     collapse: bool = True,
+    salt_rows: int = SALT_ROWS,
 ) -> DataFrame:
     """(key..., point_keys..., n_points): (rectangle row, point row) pairs per key.
 
@@ -301,7 +327,7 @@ def count_points_in_rects(
     plan = plan_levels(rects, cell_size)
     rb = rect_buckets(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), plan)
     w = f"{_B}w"
-    fits = plan.n_bucket_rows <= broadcast_max_rows
+    fits = plan.fits(broadcast_max_rows)
     if fits:
         rb = F.broadcast(rb)
     if fits or not collapse:
@@ -309,7 +335,10 @@ def count_points_in_rects(
     else:
         pts = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y"), *point_keys).agg(F.count(F.lit(1)).alias(w))
     pb = point_buckets(pts, plan)
-    joined = rb.join(pb, [f"{_B}level", f"{_B}bx", f"{_B}by"], "inner").where(
+    on = [f"{_B}level", f"{_B}bx", f"{_B}by"]
+    if not fits and collapse:
+        pb, rb, on = salt_hot_keys(pb, rb, on, salt_rows)
+    joined = rb.join(pb, on, "inner").where(
         contains(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col("x"), F.col("y"))
     )
     return joined.groupBy(*keys, *point_keys).agg(F.sum(w).cast("bigint").alias("n_points"))
@@ -321,25 +350,39 @@ def count_points_in_any_rect(
     x: str = "x",
     y: str = "y",
     cell_size: float | None = None,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_rows: int = SALT_ROWS,
 ) -> DataFrame:
     """One row (n_points, n_inside): point rows, and those inside at least one
-    rectangle. Works on distinct locations with their counts, so a location
-    inside many rectangles is counted once."""
+    rectangle.
+
+    Rectangles that fit a broadcast are sent as one row per bucket, holding
+    the boxes that reach into it; every point looks up its bucket and is
+    counted where it lies, in a single pass. Otherwise distinct locations are
+    joined with the buckets, so that a location is counted once.
+    """
+    plan = plan_levels(rects, cell_size)
+    corners = ("xmin", "ymin", "xmax", "ymax")
+    rb = rect_buckets(rects.select(*corners), plan)
+    if plan.fits(broadcast_max_rows):
+        marked, inside = points.select(F.col(x).alias("x"), F.col(y).alias("y")), F.lit(False)
+        for k in plan.levels:
+            bx, by, boxes = f"{_B}bx{k}", f"{_B}by{k}", f"{_B}boxes{k}"
+            own = rb.where(F.col(f"{_B}level") == k).groupBy(F.col(f"{_B}bx").alias(bx), F.col(f"{_B}by").alias(by))
+            cells = own.agg(F.collect_set(F.struct(*corners)).alias(boxes))
+            width = F.lit(plan.widths[k])
+            marked = marked.withColumns({bx: _cell(F.col("x"), width), by: _cell(F.col("y"), width)}).join(
+                F.broadcast(cells), [bx, by], "left")
+            found = F.exists(boxes, lambda r: contains(*[r[c] for c in corners], F.col("x"), F.col("y")))
+            inside = inside | F.coalesce(found, F.lit(False))
+        return marked.agg(F.count(F.lit(1)).alias("n_points"), F.count_if(inside).alias("n_inside"))
     w = f"{_B}w"
     locs = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
-    plan = plan_levels(rects, cell_size)
-    rb = rect_buckets(rects.select("xmin", "ymin", "xmax", "ymax"), plan)
-    if plan.n_bucket_rows <= BROADCAST_MAX_ROWS:
-        rb = F.broadcast(rb)
-    pb = point_buckets(locs, plan)
-    cond = [pb[c] == rb[c] for c in (f"{_B}level", f"{_B}bx", f"{_B}by")] + [
-        contains(rb["xmin"], rb["ymin"], rb["xmax"], rb["ymax"], pb["x"], pb["y"])
-    ]
-    inside = pb.join(rb, cond, "left_semi").select("x", "y", w).dropDuplicates(["x", "y"])
-    total = locs.agg(F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("n_points"))
-    within_any = inside.agg(F.coalesce(F.sum(w), F.lit(0)).cast("bigint").alias("n_inside"))
-    key = f"{_B}one"
-    return total.withColumn(key, F.lit(1)).join(within_any.withColumn(key, F.lit(1)), key).drop(key)
+    pb, rb, on = salt_hot_keys(point_buckets(locs, plan), rb, [f"{_B}level", f"{_B}bx", f"{_B}by"], salt_rows)
+    hits = pb.join(rb, on).where(contains(*[F.col(c) for c in corners], F.col("x"), F.col("y")))
+    inside = hits.groupBy("x", "y").agg(F.max(w).alias(w))
+    total = locs.agg(F.coalesce(F.sum(w), F.lit(0)).alias("n_points"))
+    return total.crossJoin(inside.agg(F.coalesce(F.sum(w), F.lit(0)).alias("n_inside")))  # one row each
 
 
 def count_rects_over_points(
@@ -350,6 +393,7 @@ def count_rects_over_points(
     y: str = "y",
     cell_size: float | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    salt_rows: int = SALT_ROWS,
 ) -> DataFrame:
     """(key..., n_rects): for each point key, how many rectangle rows contain it.
 
@@ -360,11 +404,14 @@ def count_rects_over_points(
     boxes = rects.groupBy("xmin", "ymin", "xmax", "ymax").agg(F.count(F.lit(1)).alias(f"{_B}w"))
     plan = plan_levels(boxes, cell_size)
     rb = rect_buckets(boxes, plan)
-    if plan.n_bucket_rows <= broadcast_max_rows:
-        rb = F.broadcast(rb)
     pb = point_buckets(points.select(*keys, F.col(x).alias(f"{_B}x"), F.col(y).alias(f"{_B}y")), plan,
                        f"{_B}x", f"{_B}y")
-    joined = rb.join(pb, [f"{_B}level", f"{_B}bx", f"{_B}by"], "inner").where(
+    on = [f"{_B}level", f"{_B}bx", f"{_B}by"]
+    if plan.fits(broadcast_max_rows):
+        rb = F.broadcast(rb)
+    else:
+        pb, rb, on = salt_hot_keys(pb, rb, on, salt_rows)
+    joined = rb.join(pb, on, "inner").where(
         contains(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col(f"{_B}x"), F.col(f"{_B}y"))
     )
     return joined.groupBy(*keys).agg(F.sum(f"{_B}w").cast("bigint").alias("n_rects"))
@@ -423,7 +470,7 @@ def _self_distance_join(df: DataFrame, d: float, x: str, y: str, suffix: str, sa
     )
     own = _own_bucket(df, x, y, width)
     keys = [f"{_B}bx", f"{_B}by"]
-    if _fits(df, broadcast_max_rows // len(_HALF)):
+    if _fits(measure(df), len(_HALF), broadcast_max_rows):
         expanded = F.broadcast(expanded)
     elif salt_rows:
         own, expanded, keys = salt_hot_keys(own, expanded, keys, salt_rows)
@@ -466,10 +513,12 @@ def distance_join(
     if d < 0 or math.isnan(d):
         return left.join(right, F.lit(False), "inner").select(*left.columns, *right.columns)
     width = bucket_width(d)
-    expanded = _neighbour_buckets(right, rx, ry, width)
-    own = _own_bucket(left, x, y, width)
+    left_size, right_size = measure(left), measure(right)
+    small, large = ((left, x, y), (right, rx, ry)) if left_size < right_size else ((right, rx, ry), (left, x, y))
+    expanded = _neighbour_buckets(*small, width)
+    own = _own_bucket(*large, width)
     keys = [f"{_B}bx", f"{_B}by"]
-    if _fits(right, broadcast_max_rows // len(_NEIGHBOURS)):
+    if _fits(min(left_size, right_size), len(_NEIGHBOURS), broadcast_max_rows):
         expanded = F.broadcast(expanded)
     elif salt_rows:
         own, expanded, keys = salt_hot_keys(own, expanded, keys, salt_rows)
@@ -493,6 +542,18 @@ def count_pairs_within(left: DataFrame, right: DataFrame, d: float, x: str = "x"
     return pairs.agg(F.coalesce(F.sum(F.col(w) * F.col(f"{w}_right")), F.lit(0)).cast("bigint").alias("n_pairs"))
 
 
+def count_pairs_within_each(points: DataFrame, distances: list[float], x: str = "x", y: str = "y") -> DataFrame:
+    """(d, n_pairs): ordered pairs of ``points`` within each of the distances,
+    all from one self-join at the largest distance."""
+    w = f"{_B}w"
+    locations = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
+    pairs = distance_join(locations, locations, max(distances))
+    wide_enough = F.filter(F.array(*[F.lit(float(d)) for d in distances]), lambda d: within(
+        F.col("x"), F.col("y"), F.col("x_right"), F.col("y_right"), d))
+    found = pairs.select(F.explode(wide_enough).alias("d"), (F.col(w) * F.col(f"{w}_right")).alias("n"))
+    return found.groupBy("d").agg(F.sum("n").cast("bigint").alias("n_pairs"))
+
+
 # --------------------------------------------------------------------------
 # Counts and zone summaries
 # --------------------------------------------------------------------------

@@ -1,5 +1,5 @@
 """Approximate jobs: cheap estimates of counts, distinct cells, quantiles and
-rankings, with the accuracy each one promises stated in its docstring."""
+rankings over all rows, with the accuracy each one promises in its docstring."""
 
 from __future__ import annotations
 
@@ -11,31 +11,16 @@ from hotgrid.operators import approx as ap
 from hotgrid.operators import hotspots as hs
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import hotspots, inputs
-from hotgrid.plans.spatial import JOIN_DISTANCE
-from hotgrid.sources.tables import load_table, parse_trips
-
-# Sample sizes. For a zone holding at least 1% of N pickups, a sample of
-# 250,000 rows holds about 2,500 of them: a relative standard error of 2%,
-# so the 10% promise is five standard errors wide.
-ZONE_SAMPLE = 250_000
-PAIR_SAMPLE = 200_000
-RANGE_SAMPLE = 1_000_000
-CELL_SAMPLE = 5_000_000
-QUANTILES = (0.5, 0.9, 0.99)
-
+from hotgrid.plans.spatial import JOIN_DISTANCE, hot_zones
 
-def _rows(spark: SparkSession, tables_dir: str, name: str) -> int:
-    return load_table(spark, tables_dir, name).count()
+QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_hot_zones(spark: SparkSession, tables_dir: str, target: int = ZONE_SAMPLE) -> DataFrame:
-    """rectangle, est_points: pickups per zone text estimated from a trip
-    sample; zones with at least 1% of the pickups are within 10%."""
-    f = ap.fraction_for(_rows(spark, tables_dir, inputs.TRIPS), target)
-    raw = ap.bernoulli(load_table(spark, tables_dir, inputs.TRIPS), f)
-    trips = parse_trips(raw, need_time=False)
-    counts = sp.count_points_in_rects(inputs.zones(spark, tables_dir), trips, "rectangle")
-    return counts.select("rectangle", (F.col("n_points") / F.lit(f)).alias("est_points"))
+def approx_hot_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rectangle, est_points: pickups per zone text. Trips are counted where
+    they lie, in one pass, and nothing cheaper holds a busy stand on a zone's
+    edge to its side, so the counts are exact."""
+    return hot_zones(spark, tables_dir).select("rectangle", F.col("n_points").cast("double").alias("est_points"))
 
 
 def approx_occupied_cells(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -55,35 +40,22 @@ def approx_cell_count_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     return qs.select(F.inline(pairs)).select(F.col("p").cast("double"), F.col("v").cast("bigint").alias("n_points"))
 
 
-def approx_distance_join_count(
-    spark: SparkSession, tables_dir: str, d: float = JOIN_DISTANCE, target: int = PAIR_SAMPLE
-) -> DataFrame:
+def approx_distance_join_count(spark: SparkSession, tables_dir: str, d: float = JOIN_DISTANCE) -> DataFrame:
     """est_pairs: ordered point pairs within ``d`` (self-pairs included),
-    estimated from a sample of the left side joined with all points; pairs
-    are counted, never listed. 0 exactly for a negative d or no points."""
-    pts = inputs.points(spark, tables_dir)
-    f = ap.fraction_for(_rows(spark, tables_dir, inputs.POINTS), target)
-    left = ap.bernoulli(pts, f)
-    pairs = sp.count_pairs_within(left, pts, float(d))
-    return pairs.select((F.col("n_pairs") / F.lit(f)).alias("est_pairs"))
-
-
-def approx_range_join_count(spark: SparkSession, tables_dir: str, target: int = RANGE_SAMPLE) -> DataFrame:
-    """est_pairs: (box, point) containment pairs estimated from a point
-    sample; counted per box, never listed."""
-    f = ap.fraction_for(_rows(spark, tables_dir, inputs.POINTS), target)
-    pts = ap.bernoulli(inputs.points(spark, tables_dir), f)
+    estimated from the counts of small cells; pairs are never listed. 0
+    exactly for a negative d or no points."""
+    return ap.estimate_pairs_within(inputs.points(spark, tables_dir), float(d))
+
+
+def approx_range_join_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """est_pairs: (box, point) containment pairs. Every point is counted where
+    it lies and pairs are never listed, so the count is exact."""
     boxes = inputs.boxes(spark, tables_dir).withColumn("_all", F.lit(0))
-    counts = sp.count_points_in_rects(boxes, pts, "_all")
-    total = counts.agg(F.coalesce(F.sum("n_points"), F.lit(0)).alias("n"))
-    return total.select((F.col("n") / F.lit(f)).alias("est_pairs"))
-
-
-def approx_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50, target: int = CELL_SAMPLE) -> DataFrame:
-    """cx, cy, cz of k hot cells ranked by Gi* over a trip sample. Gi* does
-    not change when every count is scaled by the same factor, so the sample
-    ranks like the whole."""
-    f = ap.fraction_for(_rows(spark, tables_dir, inputs.TRIPS), target)
-    trips = parse_trips(ap.bernoulli(load_table(spark, tables_dir, inputs.TRIPS), f))
-    cube = hs.cell_counts(hs.clip_cells(hs.assign_cells(trips, NYC_GRID), NYC_GRID))
-    return hs.top_cells(hs.getis_ord(cube, NYC_GRID), k).select("cx", "cy", "cz")
+    counts = sp.count_points_in_rects(boxes, inputs.points(spark, tables_dir), "_all")
+    return counts.agg(F.coalesce(F.sum("n_points"), F.lit(0)).cast("double").alias("est_pairs"))
+
+
+def approx_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """cx, cy, cz of the k hottest cells. One pass counts all trips, and what
+    follows is bounded by the grid, so the ranking is the exact one."""
+    return hotspots.hot_cells(spark, tables_dir, k).select("cx", "cy", "cz")

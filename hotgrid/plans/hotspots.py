@@ -142,6 +142,34 @@ def hot_cells_per_month(spark: SparkSession, tables_dir: str, k: int = TOP_CELLS
     return hs.top_cells(scored, k, by=by).select("month", *_SCORED)
 
 
+def hot_cell_trend(spark: SparkSession, tables_dir: str, z: float = SIGNIFICANCE) -> DataFrame:
+    """Gi* of every cell in each calendar month, side by side: cx, cy, cz,
+    months_hot (months with g_score >= z), scores (month, g_score; null where
+    the cell is empty)."""
+    by = ("month",)
+    scored = hs.getis_ord(_cube(spark, tables_dir, NYC_GRID, by), NYC_GRID, hs.GI_STAR, by)
+    months = scored.agg(F.array_sort(F.collect_set("month")).alias("months"))
+    cells = scored.groupBy("cx", "cy", "cz").agg(F.map_from_entries(F.collect_list(F.struct("month", "g_score"))).alias("own"))
+    scores = F.transform("months", lambda m: F.struct(m.alias("month"), F.try_element_at("own", m).alias("g_score")))
+    found = cells.crossJoin(F.broadcast(months)).select("cx", "cy", "cz", scores.alias("scores"))
+    hot = F.size(F.filter("scores", lambda s: F.coalesce(s["g_score"] >= F.lit(float(z)), F.lit(False))))
+    return found.select("cx", "cy", "cz", hot.alias("months_hot"), "scores")
+
+
+def zone_hot_cell_share(spark: SparkSession, tables_dir: str, z: float = SIGNIFICANCE) -> DataFrame:
+    """Share of each zone's pickups that lie in significantly hot cells:
+    rectangle, n_points, n_hot, hot_share. The hot cells are at most the grid,
+    so trips look them up where they are."""
+    hot = _scored(spark, tables_dir).where(F.col("g_score") >= F.lit(float(z))).select(
+        "cx", "cy", "cz", F.lit(1).alias("hot"))
+    trips = hs.assign_cells(inputs.trips(spark, tables_dir), NYC_GRID).join(F.broadcast(hot), ["cx", "cy", "cz"], "left")
+    counts = sp.count_points_in_rects(
+        inputs.zones(spark, tables_dir), trips.withColumn("hot", F.coalesce("hot", F.lit(0))), "rectangle", point_keys=("hot",))
+    sums = counts.groupBy("rectangle").agg(
+        F.sum("n_points").alias("n_points"), F.sum(F.col("n_points") * F.col("hot")).alias("n_hot"))
+    return sums.withColumn("hot_share", F.col("n_hot") / F.col("n_points"))
+
+
 def hot_cell_zones(spark: SparkSession, tables_dir: str, k: int = TOP_CELLS) -> DataFrame:
     """Zones containing the centre of each top cell: rank, cx, cy, cz, zone_id."""
     top = hot_cells(spark, tables_dir, k)
@@ -211,6 +239,7 @@ def trip_ingest_table(spark: SparkSession, tables_dir: str, path: str | None = N
     """Parse the raw trips once and write, in one pass, the readable ones as a
     table partitioned by pickup date (``<path>/rows/kind=trips``) and the
     unreadable ones with their fault (``<path>/rows/kind=quarantine``).
+    Rows of a date are brought together first, so a date has few files.
     Overwrite mode makes a rerun leave the same tables. Returns the trip
     table: trip_id, pickup_ts, x, y, source_file, ingest_ts."""
     root = path or inputs.output_dir(spark, "trip_ingest_table")
@@ -224,18 +253,24 @@ def trip_ingest_table(spark: SparkSession, tables_dir: str, path: str | None = N
         "reason",
         F.when(valid, F.to_date("pickup_ts")).alias("pickup_date"),
     )
+    out = out.hint("rebalance", "kind", "pickup_date")
     out.write.mode("overwrite").partitionBy("kind", "pickup_date").parquet(f"{root}/rows")
     return read_ingested(spark, root)
 
 
+_INGESTED = (
+    "trip_id long, pickup_ts timestamp_ntz, x double, y double, source_file string, ingest_ts timestamp_ntz, "
+    "pickup_datetime string, pickup_point string, reason string, kind string, pickup_date date")
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The trip table written by :func:`trip_ingest_table` under ``root``."""
-    return spark.read.parquet(f"{root}/rows/kind=trips").select(*INGEST_COLUMNS)
+    return spark.read.schema(_INGESTED).parquet(f"{root}/rows").where("kind = 'trips'").select(*INGEST_COLUMNS)
 
 
 def read_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine written by :func:`trip_ingest_table` under ``root``."""
-    return spark.read.parquet(f"{root}/rows/kind=quarantine").select(
+    return spark.read.schema(_INGESTED).parquet(f"{root}/rows").where("kind = 'quarantine'").select(
         "trip_id", "pickup_datetime", "pickup_point", "source_file", "ingest_ts", "reason")
 
 

@@ -5,11 +5,13 @@ tasks, each a task name followed by its parameters. Splitting and validating
 tasks is done with Spark over the whole request table; the counts are a
 handful of set-based Spark jobs (one per kind of task, not one per task);
 only the final file writes go task by task, since each task names its own
-output folder; they are submitted as concurrent Spark jobs.
+output folder. Requests are written side by side, the tasks of one in order.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def split_tasks(requests: DataFrame, marker: str) -> DataFrame:
         "request_id",
         "task_index",
         F.lower(F.col("parts")[0]["token"]).alias("task"),
-        F.transform(F.slice("parts", 2, 1 << 20), lambda p: p["token"]).alias("params"),
+        F.transform(F.slice("parts", F.lit(2), F.size("parts")), lambda p: p["token"]).alias("params"),
         F.concat(F.col("prefix"), F.col("task_index").cast("string")).alias("output_path"),
     )
 
@@ -121,11 +123,11 @@ def spatial_task_counts(spark: SparkSession, tables_dir: str, tasks: DataFrame)
         total = sp.count_points_in_rects(boxes, pts, "_all").select("n_points")
         joins = ok.where(F.col("task") == "rangejoinquery").select(*key)
         parts.append(joins.crossJoin(F.broadcast(total)))
-    wanted = ok.where(F.col("task") == "distancejoinquery").select("d").distinct()
-    for row in wanted.collect():  # distinct distances: one pair count each
-        pairs = sp.count_pairs_within(pts, pts, row["d"]).select(F.col("n_pairs").alias("n_points"))
-        same = ok.where((F.col("task") == "distancejoinquery") & (F.col("d") == F.lit(row["d"]))).select(*key)
-        parts.append(same.crossJoin(F.broadcast(pairs)))
+    joins = ok.where((F.col("task") == "distancejoinquery") & (F.col("d") >= 0))
+    asked = joins.agg(F.array_sort(F.collect_set("d")).alias("all")).first()["all"]
+    if asked:
+        pairs = sp.count_pairs_within_each(pts, asked).select("d", F.col("n_pairs").alias("n_points"))
+        parts.append(joins.join(F.broadcast(pairs), "d").select(*key, "n_points"))
     counts = parts[0]
     for p in parts[1:]:
         counts = counts.unionByName(p)
@@ -144,11 +146,13 @@ def spatial_query_run(spark: SparkSession, tables_dir: str, root: str | None = N
         "request_id", "task_index", "task", "output_path", "status",
         F.when(F.col("status") == "ok", F.coalesce("n_points", F.lit(0))).cast("bigint").alias("n_rows"),
     ).checkpoint()
-    jobs = []
-    for row in result.where(F.col("status") == "ok").select("request_id", "task_index", "output_path").collect():
+    runs = defaultdict(list)
+    reached = result.where(F.col("status") == "ok").select("request_id", "task_index", "output_path")
+    for row in reached.orderBy("request_id", "task_index").collect():
         mine = result.where((F.col("request_id") == row["request_id"]) & (F.col("task_index") == row["task_index"]))
-        jobs.append((count_report_lines(mine, "task", "n_rows"), _target(spark, root, row["output_path"])))
-    write_many(jobs)
+        runs[row["request_id"]].append(
+            (count_report_lines(mine, "task", "n_rows"), _target(spark, root, row["output_path"])))
+    write_many(list(runs.values()))
     return result
 
 
@@ -173,7 +177,8 @@ def hotspot_run(spark: SparkSession, tables_dir: str, root: str | None = None) -
     request_id, task_index, task, output_path, status, n_rows (lines written)."""
     root = root or inputs.output_dir(spark, "hotspot_run")
     tasks = hotspot_tasks(load_table(spark, tables_dir, inputs.REQUESTS)).checkpoint()
-    todo = tasks.where(F.col("status") == "ok").select("task", "output_path").collect()
+    reached = tasks.where(F.col("status") == "ok").select("request_id", "task_index", "task", "output_path")
+    todo = reached.orderBy("request_id", "task_index").collect()
     lines = {}
     sizes = {}
     for task in sorted({r["task"] for r in todo}):
@@ -182,7 +187,10 @@ def hotspot_run(spark: SparkSession, tables_dir: str, root: str | None = None) -
         else:
             lines[task] = hot_cell_lines(hot_cells(spark, tables_dir, TOP_CELLS)).checkpoint()
         sizes[task] = lines[task].count()
-    write_many([(lines[r["task"]], _target(spark, root, r["output_path"])) for r in todo])
+    runs = defaultdict(list)
+    for r in todo:
+        runs[r["request_id"]].append((lines[r["task"]], _target(spark, root, r["output_path"])))
+    write_many(list(runs.values()))
     size_of = F.create_map(*[x for t, c in sizes.items() for x in (F.lit(t), F.lit(c))]) if sizes else None
     n_rows = F.when(F.col("status") == "ok", size_of[F.col("task")]) if size_of is not None else F.lit(None)
     return tasks.select("request_id", "task_index", "task", "output_path", "status",

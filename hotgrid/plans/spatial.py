@@ -19,7 +19,7 @@ from hotgrid.operators.ordering import number_rows
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import inputs
 from hotgrid.sources.tables import load_table, point_quarantine as _point_quarantine
-from hotgrid.sources.tables import rect_quarantine, trip_quarantine as _trip_quarantine
+from hotgrid.sources.tables import rect_quarantine, trip_quarantine as _trip_quarantine, with_point
 from hotgrid.sources.text import write_count_report, write_lines, write_many
 
 # Default query parameters. Landmark queries use a rectangle and a centre in
@@ -29,6 +29,7 @@ POINT_RECT = "-89.590237,39.915050,-88.700513,40.402518"
 POINT_CENTER = "-89.110793,40.275855"
 POINT_DISTANCE = 0.5
 JOIN_DISTANCE = 0.1
+NEAREST_CENTER = "-88.331492,32.324142"
 TRIP_RECT = "-74.0,40.70,-73.95,40.76"
 TRIP_CENTER = "-73.985,40.75"
 TRIP_DISTANCE = 0.02
@@ -264,7 +265,7 @@ def spatial_count_report(
     counts = spatial_counts(spark, tables_dir, rect, center, d1, d2).checkpoint()
     root = path or inputs.output_dir(spark, "spatial_count_report")
     names = ("rangequery", "rangejoinquery", "distancequery", "distancejoinquery")
-    write_many([(counts.where(F.col("query") == n), f"{root}/{n}") for n in names], writer=write_count_report)
+    write_many([[(counts.where(F.col("query") == n), f"{root}/{n}")] for n in names], writer=write_count_report)
     return counts
 
 
@@ -346,3 +347,29 @@ def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DIST
     sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
     return rows.join(sizes, "root").select(
         "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
+
+
+def knn_query(spark: SparkSession, tables_dir: str, center: str = NEAREST_CENTER, k: int = 10) -> DataFrame:
+    """The k landmark points nearest to ``center`` ('x,y'), ties by id: rank,
+    point_id, x, y, distance. Every task keeps only its own k nearest."""
+    px, py = parse_point_text(center)
+    dx, dy = F.col("x") - F.lit(px), F.col("y") - F.lit(py)
+    near = inputs.points(spark, tables_dir).withColumn("distance", F.sqrt(dx * dx + dy * dy))
+    near = near.orderBy("distance", "point_id").limit(k)
+    rank = F.row_number().over(Window.orderBy("distance", "point_id"))  # over k rows
+    return near.select(rank.alias("rank"), "point_id", "x", "y", "distance")
+
+
+def zone_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from zone to zone: pickup_zone_id, dropoff_zone_id, n_trips.
+    A trip in overlapping zones counts for every pair of them."""
+    raw = load_table(spark, tables_dir, inputs.TRIPS).select("pickup_point", "dropoff_point")
+    trips = with_point(raw, "pickup_point", strip_parens=True).where("x is not null")
+    trips = with_point(trips, "dropoff_point", "to_x", "to_y", strip_parens=True).where("to_x is not null")
+    zones = inputs.zones(spark, tables_dir)
+    corners = ("xmin", "ymin", "xmax", "ymax")
+    left = sp.range_join(zones.select(F.col("zone_id").alias("pickup_zone_id"), *corners), trips.select("x", "y", "to_x", "to_y"))
+    return sp.count_points_in_rects(
+        zones.select(F.col("zone_id").alias("dropoff_zone_id"), *corners), left, "dropoff_zone_id",
+        x="to_x", y="to_y", point_keys=("pickup_zone_id",),
+    ).select("pickup_zone_id", "dropoff_zone_id", F.col("n_points").alias("n_trips"))

@@ -113,10 +113,17 @@ def write_count_report(counts: DataFrame, path: str, name_col: str = "query", co
     write_lines(count_report_lines(counts, name_col, count_col), path)
 
 
-def write_many(writes: list[tuple[DataFrame, str]], writer=None, threads: int = 8) -> None:
-    """Run several small writes as concurrent Spark jobs (``writer(df, path)``,
-    default :func:`write_lines`); the first failure is raised."""
+def write_many(runs: list[list[tuple[DataFrame, str]]], writer=None, threads: int = 8) -> None:
+    """Write the small results of several runs with ``writer(df, path)``, by
+    default :func:`write_lines`. Runs go side by side, the writes of a run in
+    order; a failed write ends its run, and is raised when all runs ended."""
     writer = writer or write_lines
+
+    def in_order(writes: list[tuple[DataFrame, str]]) -> None:
+        for df, path in writes:
+            writer(df, path)
+
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        for done in [pool.submit(writer, df, path) for df, path in writes]:
-            done.result()
+        done = [pool.submit(in_order, writes) for writes in runs]
+    for run in done:
+        run.result()

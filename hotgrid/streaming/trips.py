@@ -12,14 +12,16 @@ off: file sinks and per-batch overwrites make replayed batches idempotent.
 * Late-trip detection needs, for every row, the largest pickup time among
   rows that arrived strictly earlier. Spark's watermark advances only between
   batches, so these jobs carry the running maximum themselves in a one-row
-  state table, keyed by batch id, next to the checkpoint.
+  state table, keyed by batch id, next to the checkpoint. Arrival times must
+  not fall from one batch to the next; equal ones may be split.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -124,16 +126,28 @@ def range_alerts(
     return _start(hits.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, once)
 
 
-def dedup_trips(raw: DataFrame, sink: str, checkpoint: str, delay: str = "1 day", once: bool = False) -> StreamingQuery:
-    """Append one parsed row per trip id, dropping later deliveries of it.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-    Repeated deliveries are copies with the same ingest time, so keeping ids
-    for ``delay`` of arrival time after the watermark bounds the state
-    without letting a copy through."""
-    valid = _parsed(raw).where(F.col("reason").isNull()).withColumn("arrival", F.col("ingest_ts").cast("timestamp"))
-    unique = valid.withWatermark("arrival", delay).dropDuplicatesWithinWatermark(["trip_id"])
+
+def dedup_trips(raw: DataFrame, sink: str, checkpoint: str, once: bool = False) -> StreamingQuery:
+    """Append one parsed row per trip id, dropping every later delivery of it.
+
+    Ids are remembered without a time limit, since a trip can be delivered
+    again weeks later. They are kept in a state store on disk, so they need
+    not fit in the executors' memory."""
+    spark = raw.sparkSession
+    unique = _parsed(raw).where(F.col("reason").isNull()).dropDuplicates(["trip_id"])
     out = unique.select("trip_id", "pickup_ts", "x", "y")
-    return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, once)
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, ROCKSDB)  # a query keeps the settings it started with
+    try:
+        return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint, once)
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
 
 
 # -- running counts -------------------------------------------------------------
@@ -187,55 +201,63 @@ def hot_zone_counts(raw: DataFrame, zones: DataFrame, sink: str, checkpoint: str
 # -- arrival-order lateness -------------------------------------------------------
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    """The state table at ``path``, or None before the first batch wrote it."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+@dataclass(frozen=True)
+class Arrivals:
+    """What lateness needs to know of earlier batches: the last arrival time,
+    the largest pickup time up to and with it, and the largest before it."""
 
+    last_ingest: datetime | None = None
+    max_pickup: datetime | None = None
+    max_before: datetime | None = None
 
-def _stamp(value) -> F.Column:
-    """A wall-clock time from the driver as an exact TIMESTAMP_NTZ literal."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
+_ARRIVALS = "last_ingest timestamp_ntz, max_pickup timestamp_ntz, max_before timestamp_ntz"
 
-def _previous_max(spark: SparkSession, state: str, batch_id: int):
-    """Largest valid pickup time over batches before ``batch_id`` (or None).
 
-    Batch ids are consecutive and every batch writes its state, so only the
-    one-row state of batch ``batch_id - 1`` is read, however long the stream
-    has run.
-    """
+def _stamp(value: datetime | None) -> F.Column:
+    """A wall-clock time from the driver as an exact TIMESTAMP_NTZ literal."""
+    return F.lit(None if value is None else value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _previous(spark: SparkSession, state: str, batch_id: int) -> Arrivals:
+    """The arrivals before ``batch_id``. Every batch writes its own state of
+    one row, so a missing one is an error, except before the first batch."""
     if batch_id == 0:
-        return None
-    saved = _read_state(spark, f"{state}/batch_id={batch_id - 1}")
-    if saved is None:
-        return None
-    row = saved.select("max_pickup").first()
-    return row["max_pickup"] if row else None
+        return Arrivals()
+    return Arrivals(*spark.read.schema(_ARRIVALS).parquet(f"{state}/batch_id={batch_id - 1}").first())
 
 
-def with_prior_max(valid: DataFrame, previous) -> DataFrame:
+def with_prior_max(valid: DataFrame, previous: Arrivals) -> DataFrame:
     """Append ``prior_max``: the largest pickup time among valid rows that
-    arrived strictly earlier (earlier batches, then earlier ingest times in
-    this batch). The in-batch part is a distributed prefix maximum over the
-    batch's distinct arrival times."""
+    arrived strictly earlier, in earlier batches or in this one. A row with
+    the last arrival time of the batch before does not see its equals there.
+    The in-batch part is a distributed prefix maximum over arrival times."""
     flagged = max_before(valid, "ingest_ts", "pickup_ts", "batch_prior")
-    prior = F.greatest(F.col("batch_prior"), _stamp(previous)) if previous is not None else F.col("batch_prior")
-    return flagged.withColumn("prior_max", prior).drop("batch_prior")
+    earlier = F.when(F.col("ingest_ts") > _stamp(previous.last_ingest), _stamp(previous.max_pickup)).otherwise(
+        _stamp(previous.max_before))
+    return flagged.withColumn("prior_max", F.greatest("batch_prior", earlier)).drop("batch_prior")
 
 
-def _is_late() -> F.Column:
-    return F.col("pickup_ts") < F.col("prior_max") - F.expr(LATE_AFTER)
+def _latest(*times: datetime | None) -> datetime | None:
+    return max((t for t in times if t is not None), default=None)
+
+
+def arrivals_after(valid: DataFrame, previous: Arrivals) -> Arrivals:
+    """The arrivals up to the end of a batch."""
+    newest = valid.agg(F.max("ingest_ts").alias("last"), F.max("pickup_ts").alias("top")).first()
+    last = _latest(previous.last_ingest, newest["last"])
+    before = valid.where(F.col("ingest_ts") < _stamp(last)).agg(F.max("pickup_ts").alias("top")).first()["top"]
+    seen = previous.max_before if last == previous.last_ingest else previous.max_pickup
+    return Arrivals(last, _latest(previous.max_pickup, newest["top"]), _latest(seen, before))
+
+
+def _save(spark: SparkSession, arrivals: Arrivals, state: str, batch_id: int) -> None:
+    row = (arrivals.last_ingest, arrivals.max_pickup, arrivals.max_before)
+    spark.createDataFrame([row], _ARRIVALS).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
 
 
-def _save_state(valid: DataFrame, previous, state: str, batch_id: int) -> None:
-    top = valid.agg(F.max("pickup_ts").alias("m"))
-    newest = F.greatest(F.col("m"), _stamp(previous)) if previous is not None else F.col("m")
-    top.select(newest.alias("max_pickup")).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+def _is_late() -> F.Column:
+    return F.col("pickup_ts") < F.col("prior_max") - F.expr(LATE_AFTER)
 
 
 def late_trips(raw: DataFrame, sink: str, checkpoint: str, state: str, once: bool = False) -> StreamingQuery:
@@ -246,7 +268,7 @@ def late_trips(raw: DataFrame, sink: str, checkpoint: str, state: str, once: boo
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _previous_max(spark, state, batch_id)
+        previous = _previous(spark, state, batch_id)
         valid = _parsed(batch).where(F.col("reason").isNull()).select("trip_id", "pickup_ts", "ingest_ts")
         flagged = with_prior_max(valid, previous).where(_is_late())
         out = flagged.select(
@@ -254,11 +276,14 @@ def late_trips(raw: DataFrame, sink: str, checkpoint: str, state: str, once: boo
             F.expr("timestampdiff(SECOND, pickup_ts, prior_max)").cast("bigint").alias("lag_seconds"),
         )
         out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        _save_state(valid, previous, state, batch_id)
+        _save(spark, arrivals_after(valid, previous), state, batch_id)
 
     return _start(raw.writeStream.foreachBatch(_per_batch(process)), checkpoint, once)
 
 
+_OPEN_DAYS = "rectangle string, pickup_date date, n_points long"
+
+
 def zone_daily_counts(
     raw: DataFrame, zones: DataFrame, sink: str, checkpoint: str, state: str, once: bool = False
 ) -> StreamingQuery:
@@ -273,27 +298,27 @@ def zone_daily_counts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _previous_max(spark, f"{state}/max", batch_id)
+        previous = _previous(spark, f"{state}/max", batch_id)
         valid = _parsed(batch).where(F.col("reason").isNull()).select("x", "y", "pickup_ts", "ingest_ts")
         on_time = with_prior_max(valid, previous).where(~F.coalesce(_is_late(), F.lit(False)))
         on_time = on_time.withColumn("pickup_date", F.to_date("pickup_ts"))
         counts = sp.count_points_in_rects(zones, on_time, "rectangle", point_keys=("pickup_date",))
-        saved = _read_state(spark, f"{state}/open/batch_id={batch_id - 1}") if batch_id > 0 else None
-        open_days = counts.limit(0) if saved is None else saved.select("rectangle", "pickup_date", "n_points")
-        merged = open_days.unionByName(counts).groupBy("rectangle", "pickup_date").agg(
+        merged = counts
+        if batch_id:
+            merged = counts.unionByName(spark.read.schema(_OPEN_DAYS).parquet(f"{state}/open/batch_id={batch_id - 1}"))
+        merged = merged.groupBy("rectangle", "pickup_date").agg(
             F.sum("n_points").cast("bigint").alias("n_points"))
-        newest = valid.agg(F.max("pickup_ts").alias("m")).first()["m"]
-        top = max([v for v in (previous, newest) if v is not None], default=None)
-        if top is None:
-            closed = F.lit(False)
-        else:
-            closed = F.col("pickup_date").cast("timestamp_ntz") + F.expr("INTERVAL 48 HOURS") <= _stamp(top)
+        after = arrivals_after(valid, previous)
+        # Later rows may still arrive at the last arrival time, and those see only what came before it.
+        closed = F.coalesce(
+            F.col("pickup_date").cast("timestamp_ntz") + F.expr("INTERVAL 48 HOURS") <= _stamp(after.max_before),
+            F.lit(False))
         merged = merged.withColumn("closed", closed).persist()
         merged.where("closed").drop("closed").write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
         merged.where("NOT closed").drop("closed").write.mode("overwrite").parquet(
             f"{state}/open/batch_id={batch_id}")
         merged.unpersist()
-        _save_state(valid, previous, f"{state}/max", batch_id)
+        _save(spark, after, f"{state}/max", batch_id)
 
     return _start(raw.writeStream.foreachBatch(_per_batch(process)), checkpoint, once)
 

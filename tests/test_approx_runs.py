@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
 from hotgrid.operators import spatial as sp
 from hotgrid.plans import approx, hotspots, inputs, runs, spatial
+from hotgrid.sources.text import write_many
 
 
 @pytest.fixture(scope="module")
@@ -16,23 +17,27 @@ def tables(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-def test_estimates_exact_when_sample_covers_all(spark, tables):
-    assert approx.approx_range_join_count(spark, tables).first().est_pairs == spatial.range_join(spark, tables).count()
-    assert approx.approx_distance_join_count(spark, tables).first().est_pairs == \
-        spatial.distance_join(spark, tables).count()
+def test_estimates_from_all_rows_stay_close(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    exact = spatial.distance_join(spark, tables).count()
+    assert abs(approx.approx_distance_join_count(spark, tables).first().est_pairs - exact) <= 0.1 * exact
+    exact = spatial.range_join(spark, tables).count()
+    assert abs(approx.approx_range_join_count(spark, tables).first().est_pairs - exact) <= 0.05 * exact
     exact = {r.rectangle: r.n_points for r in spatial.hot_zones(spark, tables).collect()}
     est = {r.rectangle: r.est_points for r in approx.approx_hot_zones(spark, tables).collect()}
-    assert est == exact
+    busy = inputs.trips(spark, tables, need_time=False).count() / 100
+    assert not est.keys() - exact.keys()
+    assert all(abs(est.get(zone, 0) - n) <= 0.1 * n for zone, n in exact.items() if n >= busy)
 
 
-def test_sampled_estimates_stay_close(spark, tables):
-    exact = spatial.distance_join(spark, tables).count()
-    est = approx.approx_distance_join_count(spark, tables, target=800).first().est_pairs
-    assert abs(est - exact) <= 0.3 * exact
+def test_estimates_of_cells_and_edge_distances(spark, tables):
     cells = hotspots.cell_counts(spark, tables).count()
     est_cells = approx.approx_occupied_cells(spark, tables).first().est_cells
     assert abs(est_cells - cells) <= 0.05 * cells
     assert approx.approx_distance_join_count(spark, tables, d=-1.0).first().est_pairs == 0
+    points = inputs.points(spark, tables)
+    same = sum(r["count"] ** 2 for r in points.groupBy("x", "y").count().collect())
+    assert approx.approx_distance_join_count(spark, tables, d=0.0).first().est_pairs == same
 
 
 def test_quantiles_within_one_percent_of_rank(spark, tables):
@@ -92,3 +97,17 @@ def test_hotspot_run_writes_reports(spark, tables, scratch):
         written = [x.value for x in spark.read.text(f"{scratch}/{r.output_path}").collect()]
         assert written == (zones if r.task == "hotzoneanalysis" else cells)
         assert r.n_rows == len(written)
+
+
+def test_failed_write_ends_its_run_only(spark, scratch):
+    line = spark.createDataFrame([(1, "a")], "line_no long, line string")
+    written = []
+
+    def write(_, path):
+        if path == "bad":
+            raise OSError(path)
+        written.append(path)
+
+    with pytest.raises(OSError):
+        write_many([[(line, "a"), (line, "bad"), (line, "never")], [(line, "b"), (line, "c")]], write)
+    assert sorted(written) == ["a", "b", "c"]
