@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.llm.text import tokenizer_file
-from hotgrid.llm.token_counts import VOCABULARY, byte_encoding
+from hotgrid.llm.token_counts import VOCABULARY, ByteEncoder
 from hotgrid.sources import load_table
 
 WINDOW = 1024
@@ -111,19 +111,18 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
     sequence_id and offset in the sequence.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    n_vocab = byte_encoding(vocabulary).n_vocab
+    n_vocab = ByteEncoder(vocabulary).n_vocab
     dtype = np.dtype("<u2" if n_vocab <= 1 << 16 else "<u4")
     order = np.random.default_rng(5).permuted(np.tile(np.arange(n_vocab), (3, 1)), axis=1)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(vocabulary)
+        encode_text = ByteEncoder(vocabulary).encode
         for b in batches:
             tokens, keys = [], []
             for text in b["text"]:
-                ids = encoding.encode_to_numpy((text.as_py() or b"").decode("utf-8", "replace"), disallowed_special=())
-                ids = np.append(ids, END_TOKEN)
+                ids = np.array([*encode_text(text.as_py() or b""), END_TOKEN], dtype)
                 rest = ids[len(ids) // window * window :]
-                tokens.append(ids.astype(dtype).tobytes())
+                tokens.append(ids.tobytes())
                 keys.append([int(x) for x in order[:, rest].min(1)] if len(rest) else None)
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], pa.array(tokens, pa.binary()), pa.array(keys, pa.list_(pa.int32()))],

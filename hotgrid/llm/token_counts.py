@@ -12,6 +12,7 @@ A null text counts as empty: length 0.
 from __future__ import annotations
 
 import base64
+import re
 
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,23 +22,39 @@ from hotgrid.llm.text import per_text, tokenizer_file
 from hotgrid.sources import load_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-#: Contractions, words, numbers, other marks and white space, each with a leading space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Contractions, words, numbers and other marks, each with a leading space, and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+#: Of several white spaces before a word, the last one belongs to the word.
+SPLIT_RUNS = SPLIT.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
+_RUN = re.compile(r"\s\s")
 
 
-def byte_encoding(path: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of ranks; it has no special tokens."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class ByteEncoder:
+    """Byte-level BPE from a file of ranks; it has no special tokens.
+
+    Only texts with runs of white space need the pattern that looks ahead, and
+    splitting without it takes half the time.
+    """
+
+    def __init__(self, path: str) -> None:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.plain, self.runs = (
+            tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+            for name, split in (("plain", SPLIT), ("runs", SPLIT_RUNS)))
+        self.n_vocab = self.plain.n_vocab
+
+    def encode(self, text: bytes) -> list[int]:
+        words = text.decode("utf-8", "replace")
+        return (self.runs if _RUN.search(words) else self.plain).encode_ordinary(words)
 
 
 def length_histogram(docs: DataFrame, vocabulary: str) -> DataFrame:
     """(n_tokens, n_docs): how many texts encode to each length."""
 
     def counter():
-        encode = byte_encoding(vocabulary).encode_to_numpy
-        return lambda text: len(encode(text.decode("utf-8", "replace"), disallowed_special=()))
+        encode = ByteEncoder(vocabulary).encode
+        return lambda text: len(encode(text))
 
     return docs.select(per_text("text", counter, "long").alias("n_tokens")).groupBy("n_tokens").agg(
         F.count("n_tokens").alias("n_docs"))
