@@ -5,10 +5,10 @@ hexadecimal strings. Every other string that looks like a key is a candidate:
 a convolutional network reads it with the characters around it. The network is
 trained on the corpus itself, with the candidates that the patterns found as
 positive examples. In every second example the characters before the candidate
-are hidden, so that it learns what a secret looks like and not only the word
-in front of it. Its scores are calibrated on examples kept aside, and a
-candidate is reported from the highest score on that still keeps the wanted
-share of known secrets.
+are taken from an ordinary string, so that it learns what a secret looks like
+and not only the word in front of it. Its scores are calibrated on examples
+kept aside, and a candidate is reported from the highest score on that still
+keeps the wanted share of known secrets.
 
 Spans count code points, the end excluded. A null text has no spans. Where a
 corpus has too few examples of either kind, only the patterns are used.
@@ -100,7 +100,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_network(views: list[str], known: np.ndarray, epochs: int = 12, batch: int = 64) -> CharacterNetwork:
+def fit_network(views: list[str], known: np.ndarray, steps: int = 600, batch: int = 64) -> CharacterNetwork:
     """Train by Adam on four fifths of the examples; calibrate and set the threshold on the rest."""
     rng = np.random.default_rng(11)
     codes, y = _codes(views), np.asarray(known, float)
@@ -109,11 +109,13 @@ def fit_network(views: list[str], known: np.ndarray, epochs: int = 12, batch: in
     net = CharacterNetwork(rng.normal(0, 0.1, (WIDTH, 96, FILTERS)), np.zeros(FILTERS), rng.normal(0, 0.1, FILTERS + 1))
     weights = [net.filters, net.bias, net.output]
     first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    ordinary = codes[y == 0, :BEFORE]
     balance = np.where(y == 1, 0.5 / max(y.mean(), 1e-3), 0.5 / max(1 - y.mean(), 1e-3))
-    for _ in range(epochs):
+    while step < steps:
         for own in np.array_split(rng.permutation(kept), max(1, len(kept) // batch)):
             x = codes[own].copy()
-            x[rng.random(len(own)) < 0.5, :BEFORE] = 0
+            swapped = np.flatnonzero(rng.random(len(own)) < 0.5)
+            x[swapped, :BEFORE] = rng.choice(ordinary, len(swapped))
             top, place = net.responses(x)
             error = (_logistic(top @ net.output[:-1] + net.output[-1]) - y[own]) * balance[own] / len(own)
             back = error[:, None] * net.output[:-1] * (top > 0)
@@ -125,15 +127,15 @@ def fit_network(views: list[str], known: np.ndarray, epochs: int = 12, batch: in
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 w -= 0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    _calibrate(net, codes[aside], y[aside])
+    swapped = codes[aside].copy()
+    swapped[:, :BEFORE] = rng.choice(ordinary, len(aside))
+    _calibrate(net, np.concatenate([codes[aside], swapped]), np.tile(y[aside], 2))
     return net
 
 
 def _calibrate(net: CharacterNetwork, codes: np.ndarray, y: np.ndarray) -> None:
     """Fit slope and shift of the logits, then the highest threshold that keeps enough known secrets."""
-    hidden = codes.copy()
-    hidden[:, :BEFORE] = 0
-    z, y = np.concatenate([net.logits(codes), net.logits(hidden)]), np.tile(y, 2)
+    z = net.logits(codes)
     soft = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
     for _ in range(500):
         error = _logistic(net.slope * z + net.shift) - soft
@@ -141,7 +143,7 @@ def _calibrate(net: CharacterNetwork, codes: np.ndarray, y: np.ndarray) -> None:
         net.shift -= 0.05 * float(error.mean())
     secrets = np.sort(_logistic(net.slope * z + net.shift)[y == 1])
     if len(secrets):
-        net.threshold = max(0.5, float(secrets[int((1 - RECALL) * len(secrets))]))
+        net.threshold = float(secrets[int((1 - RECALL) * len(secrets))])
 
 
 def train_network(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> CharacterNetwork | None:
