@@ -107,6 +107,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     if max_bits % 2 or not 0 < max_bits < 64:
         raise ValueError("max_bits must be even and between 2 and 62")
     flips = (max_bits * 2 // 3 + 1) // 2
+    # Each fingerprint becomes over a hundred rows, so the few bytes they take now are no measure of the tasks needed.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprints = fingerprints.repartition(n_tasks)
     cells = _in_views(fingerprints, flips)
     shared = (
         cells.groupBy("view", "cell").agg(F.count("fp").alias("n"), F.min("fp").alias("src"), F.max("fp").alias("dst"))
