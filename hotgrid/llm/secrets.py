@@ -17,8 +17,10 @@ corpus has too few examples of either kind, only the patterns are used.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +34,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "network")
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{16,}")
+#: Strings that look like a key if they also hold a digit.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+DIGIT = re.compile(r"[0-9]")
 
 #: Documents searched for examples, at most about so many, and examples of each kind used.
 MAX_TRAINING_DOCS = 20_000
@@ -43,6 +47,8 @@ RECALL = 0.98
 
 BEFORE, INSIDE = 24, 56
 WIDTH, FILTERS = 5, 24
+#: Candidates scored together; a long text can hold any number.
+SCORED_AT_ONCE = 512
 REDACTED = "[SECRET]"
 
 Span = tuple[int, int, str, float]
@@ -58,10 +64,15 @@ def pattern_spans(text: str) -> list[Span]:
 def candidates(text: str, spans: list[Span]) -> tuple[list[str], list[tuple[int, int]], list[bool]]:
     """Key-like strings of a text: their surroundings, their spans, and whether a pattern found them."""
     views, places, known = [], [], []
+    found = sorted(s[:2] for s in spans)
+    starts, reach = [a for a, _ in found], list(accumulate((b for _, b in found), max))
     for m in CANDIDATE.finditer(text):
+        if not DIGIT.search(text, m.start(), m.end()):
+            continue
         places.append(m.span())
         views.append(text[max(0, m.start() - BEFORE) : m.start()].rjust(BEFORE) + text[m.start() : m.start() + INSIDE].ljust(INSIDE))
-        known.append(any(a < m.end() and m.start() < b for a, b, _, _ in spans))
+        before = bisect_left(starts, m.end())
+        known.append(before > 0 and reach[before - 1] > m.start())
     return views, places, known
 
 
@@ -93,7 +104,8 @@ class CharacterNetwork:
 
     def score(self, views: list[str]) -> np.ndarray:
         """Calibrated probability that each candidate is a secret."""
-        return _logistic(self.slope * self.logits(_codes(views)) + self.shift)
+        blocks = [self.logits(_codes(views[i : i + SCORED_AT_ONCE])) for i in range(0, len(views), SCORED_AT_ONCE)]
+        return _logistic(self.slope * np.concatenate(blocks) + self.shift)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
