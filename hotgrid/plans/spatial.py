@@ -276,14 +276,11 @@ def _sql_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: load_table(spark, tables_dir, name) for name in (inputs.POINTS, inputs.BOXES)}
 
 
-def spatial_sql_contains(spark: SparkSession, tables_dir: str, cell: float | None = None) -> DataFrame:
+def spatial_sql_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boxes and points paired in SQL through ST_Contains on their raw texts:
-    box_id, point_id. The cell size defaults to the boxes' median extent,
-    widened so that the largest box covers at most 64 cells per axis."""
-    if cell is None:
-        plan = sp.plan_levels(inputs.boxes(spark, tables_dir))
-        cell = max(plan.widths[0], plan.widths[-1] * sp.MAX_SPAN / 64)
-    return spatial_sql(spark, CONTAINS_JOIN_SQL, {"cell": float(cell)}, **_sql_tables(spark, tables_dir))
+    box_id, point_id. Every box has cells of its own scale, so a huge box
+    leaves the cells of the others as they are."""
+    return spatial_sql(spark, CONTAINS_JOIN_SQL, **_sql_tables(spark, tables_dir))
 
 
 def spatial_sql_within(spark: SparkSession, tables_dir: str, d: float = JOIN_DISTANCE) -> DataFrame:

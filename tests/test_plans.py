@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from hotgrid.functions.sql import CONTAINS_JOIN_SQL, spatial_sql
 from hotgrid.plans import approx, hotspots, spatial
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -58,3 +59,14 @@ def test_hot_cells_plan(spark, tables):
 def test_no_python_in_approximate_plans(spark, tables):
     for job in (approx.approx_hot_zones, approx.approx_occupied_cells, approx.approx_range_join_count):
         assert not any(node in _plan(job(spark, tables)) for node in PYTHON_NODES)
+
+
+def test_sql_contains_join_with_boxes_of_every_scale(spark):
+    texts = {1: "0,0,1,1", 2: "-180,-90,180,90", 3: "5,5,5,5", 4: "-1.7e308,-1.7e308,1.7e308,1.7e308", 5: "1,2,x,4", 6: None}
+    places = {1: "0.5,0.5", 2: "5,5", 3: "1e300,-1e300", 4: "1,1", 5: "nowhere", 6: None}
+    boxes = spark.createDataFrame(list(texts.items()), "box_id long, bounds string")
+    points = spark.createDataFrame(list(places.items()), "point_id long, location string")
+    found = spatial_sql(spark, CONTAINS_JOIN_SQL, area_boxes=boxes, area_points=points).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (1, 4), (2, 1), (2, 2), (2, 4), (3, 2), (4, 1), (4, 2), (4, 3), (4, 4)]
+    none = spatial_sql(spark, CONTAINS_JOIN_SQL, area_boxes=boxes.limit(0), area_points=points)
+    assert none.count() == 0
