@@ -1,16 +1,13 @@
-"""Near-duplicate embeddings, found by sorting them along random hashes.
+"""Near-duplicate embeddings: every vector is compared with all others of its label.
 
-Every pass gives a vector one bit per random hyperplane and sorts the vectors
-of a label by those bits: similar vectors agree on a long prefix and end up
-close together. Each vector is compared with the few before it, and the links
-found in all passes are united into components.
+The vectors of a label are dealt out into blocks of bounded size, and every two
+blocks meet in one task, so a label of any size spreads over the cluster and no
+link is missed. A task returns the number of links of each vector, and of the
+links themselves only what holds the linked vectors together: one per vector,
+however many near-identical vectors there are. Those are united into components.
 
-Two members of a component need not have met in a window, so links are counted
-afterwards, inside the components. Members within half the linking angle of
-their component's centre are surely linked with each other and are only
-counted. The others are compared with all members of their component, in blocks.
-A component of near-identical vectors therefore costs one pass over its rows,
-however large it is.
+The number of comparisons grows with the square of a label's size. Orderings by
+random hashes need fewer, but lose more and more links as a label grows.
 
 Vectors that are null, empty, zero or hold null or non-finite components, and
 those with a null label or id, have no links and form their own component.
@@ -33,12 +30,10 @@ from hotgrid.operators.spatial import salt_hot_keys
 from hotgrid.sources import load_table
 
 MIN_COSINE = 0.93
-PASSES = 12
-#: Hyperplanes a pass concatenates.
-HASHES = 40
-#: Vectors before each one that it is compared with.
-NEIGHBOURS = 32
-BLOCK = 2048
+#: Vectors in a block, on average. Each vector is sent once for every block of its label.
+BLOCK = 8192
+#: Vectors of a block compared at a time with all of another.
+STRIP = 256
 
 
 def _units(column: pa.Array | pd.Series, size: int) -> np.ndarray:
@@ -66,22 +61,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
         _to_binary, "vec_id long, label string, size int, vector binary")
 
 
-def _hashed(passes: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            sizes = np.array(b["size"])
-            for size in np.unique(sizes).tolist():
-                own = b.filter(pa.array(sizes == size))
-                units = _units(own["vector"].to_pylist(), size)
-                for number in range(passes):
-                    planes = np.random.default_rng([number, size]).standard_normal((size, HASHES))
-                    key = (units @ planes > 0) @ (1 << np.arange(HASHES)[::-1])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(key), number, np.int32)), *own.columns, pa.array(key)],
-                        ["pass", *own.schema.names, "key"])
-    return run
-
-
 def merge_links(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest position reachable from each of ``n`` positions over the links (a, b)."""
     root = np.arange(n)
@@ -96,143 +75,60 @@ def merge_links(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _window_links(min_cosine: float, neighbours: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        for b in batches:
-            sizes = np.array(b["size"])
-            for size in np.unique(sizes).tolist():
-                own = b.filter(pa.array(sizes == size))
-                ids, units = np.array(own["vec_id"]), _units(own["vector"].to_pylist(), size)
-                group = np.array([f"{p} {x}" for p, x in zip(own["pass"].to_pylist(), own["label"].to_pylist(), strict=True)], object)
-                if size in before:  # the last rows of the batch before
-                    ids, units, group = (np.concatenate(x) for x in zip(before[size], (ids, units, group), strict=True))
-                before[size] = ids[-neighbours:], units[-neighbours:], group[-neighbours:]
-                a, c = [], []
-                for step in range(1, min(neighbours + 1, len(ids))):
-                    linked = np.einsum("ij,ij->i", units[step:], units[:-step]) >= min_cosine
-                    found = np.flatnonzero(linked & (group[step:] == group[:-step]))
-                    a.append(found)
-                    c.append(found + step)
-                if not a:
-                    continue
-                root = merge_links(len(ids), np.concatenate(a), np.concatenate(c))
-                moved = np.flatnonzero(ids[root] != ids)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root][moved])], ["src", "dst"])
+def _compare_blocks(min_cosine: float):
+    """Links of the vectors of two blocks, or within one: their number for each row, and a vector it is united with."""
+
+    def run(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values("own", ignore_index=True)
+        units, ids = _units(pair["vector"], int(pair["size"].iloc[0])), pair["vec_id"].to_numpy()
+        one_block = pair["i"].iloc[0] == pair["j"].iloc[0]
+        first = len(pair) if one_block else int((pair["own"] == pair["i"]).sum())
+        others = 0 if one_block else first
+        n, root = np.zeros(len(pair), np.int64), np.arange(len(pair))
+        for start in range(0, first, STRIP):
+            strip = np.arange(start, min(start + STRIP, first))
+            linked = units[strip] @ units[others:].T >= min_cosine
+            if one_block:
+                linked[strip - start, strip] = False
+            else:
+                n[others:] += linked.sum(0)
+            n[strip] += linked.sum(1)
+            a, b = np.nonzero(linked)
+            a, b = root[a + start], root[b + others]
+            apart = a != b
+            if apart.any():
+                root = merge_links(len(pair), a[apart], b[apart])[root]
+        found = np.flatnonzero(n)
+        return pd.DataFrame({"row": pair["row"].to_numpy()[found], "n": n[found], "src": ids[found], "dst": ids[root[found]]})
     return run
 
 
-def window_links(usable: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Links (src, dst) that join vectors similar to one that lies near them in some pass.
+def compare_all(usable: DataFrame, min_cosine: float = MIN_COSINE, block: int = BLOCK) -> DataFrame:
+    """(row, n, src, dst) for every linked row of ``usable`` and each pair of blocks that it has links in.
 
-    Windows do not reach over the edges between sorted partitions; such
-    neighbours are found in the other passes, whose edges lie elsewhere.
+    ``n``: its links there; ``src``: its vec_id; ``dst``: a vec_id of the same component.
     """
-    order = ["pass", "label", "size", "key", "vec_id"]
-    hashed = usable.mapInArrow(_hashed(passes), "pass int, vec_id long, label string, size int, vector binary, key long")
-    return hashed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        _window_links(min_cosine, neighbours), "src long, dst long").distinct()
-
-
-def _partial_centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of unit vectors per component and batch."""
-    for b in batches:
-        sizes = np.array(b["size"])
-        for size in np.unique(sizes).tolist():
-            own = b.filter(pa.array(sizes == size))
-            roots, place = np.unique(np.array(own["root"]), return_inverse=True)
-            total = np.zeros((len(roots), size))
-            np.add.at(total, place, _units(own["vector"].to_pylist(), size))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(roots), pa.array([t.tobytes() for t in total], pa.binary())], ["root", "total"])
-
-
-def _centre(root: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(t) for t in parts["total"])
-    return pd.DataFrame({"root": [root[0]], "centre": [total.tobytes()]})
-
-
-def _is_inner(min_cosine: float):
-    """Whether a vector lies within half the linking angle of its centre, less a margin for rounding."""
-    least = np.cos(np.arccos(min_cosine) / 2 - 1e-9)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            inner = []
-            for vector, centre in zip(b["vector"], b["centre"], strict=True):
-                v, c = np.frombuffer(vector.as_py()), np.frombuffer(centre.as_py())
-                v = v / np.abs(v).max()
-                inner.append(bool(v @ c >= least * np.linalg.norm(v) * np.linalg.norm(c) and c.any()))
-            yield pa.RecordBatch.from_arrays(
-                [b["vec_id"], b["root"], b["size"], b["vector"], pa.array(inner)], ["vec_id", "root", "size", "vector", "inner"])
-    return run
-
-
-def _compare_blocks(min_cosine: float):
-    """Links between a block of outer vectors and a block of members of their component."""
-
-    def run(outer: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-        if outer.empty or members.empty:
-            return pd.DataFrame({"vec_id": [], "n": []}, dtype="int64")
-        size = int(outer["size"].iloc[0])
-        linked = _units(outer["vector"], size) @ _units(members["vector"], size).T >= min_cosine
-        linked &= outer["row"].to_numpy()[:, None] != members["row"].to_numpy()
-        inner = members["inner"].to_numpy(bool)
-        return pd.DataFrame({
-            "vec_id": np.concatenate([outer["row"], members["row"][inner]]),
-            "n": np.concatenate([linked.sum(1), linked[:, inner].sum(0)])}).astype("int64")
-    return run
+    blocks = usable.groupBy("label", "size").agg(F.ceil(F.count("vec_id") / block).cast("int").alias("blocks"))
+    many, few, keys = salt_hot_keys(usable, blocks, ["label", "size"])
+    dealt = many.join(few, keys).withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")).select(
+        "row", "vec_id", "label", "size", "vector", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return dealt.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).groupBy(
+        "label", "size", "i", "j").applyInPandas(_compare_blocks(min_cosine), "row long, n long, src long, dst long")
 
 
-def count_links(members: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(vec_id, root, n_links) of ``members`` (vec_id, root, size, vector), rows grouped by component ``root``."""
-    centres = members.mapInArrow(_partial_centres, "root long, total binary").groupBy("root").applyInPandas(
-        _centre, "root long, centre binary")
-    many, few, keys = salt_hot_keys(members, centres, ["root"])
-    marked = many.join(few, keys).select("vec_id", "root", "size", "vector", "centre").mapInArrow(
-        _is_inner(min_cosine), "vec_id long, root long, size int, vector binary, inner boolean"
-    ).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-
-    sizes = marked.groupBy("root").agg(
-        F.count_if("inner").alias("n_inner"), F.count_if(~F.col("inner")).alias("n_outer"), F.count("row").alias("n"))
-    loose = sizes.where("n_outer > 0").select(
-        "root", F.ceil(F.col("n_outer") / BLOCK).cast("int").alias("outer_blocks"), F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    many, few, keys = salt_hot_keys(marked, loose, ["root"])
-    compared = many.join(few, keys).select("root", "row", "size", "vector", "inner", "outer_blocks", "blocks")
-
-    def blocks(own: str, others: str) -> list:
-        number = F.pmod(F.xxhash64("row"), F.col(own)).cast("int")
-        return [number, F.explode(F.sequence(F.lit(0), F.col(others) - 1))]
-
-    mine, all_members = blocks("outer_blocks", "blocks")
-    outer = compared.where(~F.col("inner")).select("root", "row", "size", "vector", mine.alias("i"), all_members.alias("j"))
-    theirs, all_outer = blocks("blocks", "outer_blocks")
-    inside = compared.select("root", "row", "size", "vector", "inner", theirs.alias("j"), all_outer.alias("i"))
-    inside = inside.select(*[F.col(c).alias(c) for c in inside.columns])  # both sides come from the same rows
-    extra = (
-        outer.groupBy("root", "i", "j").cogroup(inside.groupBy("root", "i", "j"))
-        .applyInPandas(_compare_blocks(min_cosine), "vec_id long, n long")
-        .groupBy(F.col("vec_id").alias("row")).agg(F.sum("n").alias("extra"))
-    )
-    many, few, keys = salt_hot_keys(marked.select("vec_id", "root", "row", "inner"), sizes.select("root", "n_inner"), ["root"])
-    certain = F.when(F.col("inner"), F.col("n_inner") - 1).otherwise(0)
-    return many.join(few, keys).join(extra, "row", "left").select(
-        "vec_id", "root", (certain + F.coalesce("extra", F.lit(0))).alias("n_links"))
-
-
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, block: int = BLOCK) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
     ``n_links``: other vectors of the same label with at least ``min_cosine``;
     ``component_id``: smallest vec_id reachable over links; ``kept``: the row
     represents its component.
     """
-    usable = usable_vectors(vectors).checkpoint()
-    components = connected_components(window_links(usable, min_cosine)).withColumnRenamed("node", "vec_id")
-    members = usable.join(components, "vec_id").select("vec_id", "root", "size", "vector")
-    counted = count_links(members, min_cosine).groupBy("vec_id").agg(
-        F.first("root").alias("root"), F.max("n_links").alias("n_links"))
-    return vectors.select("vec_id").join(counted, "vec_id", "left").select(
+    usable = usable_vectors(vectors).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    found = compare_all(usable, min_cosine, block).checkpoint()
+    components = connected_components(found.select("src", "dst")).withColumnRenamed("node", "vec_id")
+    counted = found.groupBy("row").agg(F.first("src").alias("vec_id"), F.sum("n").alias("n_links")).groupBy("vec_id").agg(
+        F.max("n_links").alias("n_links"))
+    return vectors.select("vec_id").join(counted, "vec_id", "left").join(components, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 

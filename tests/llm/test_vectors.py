@@ -30,7 +30,7 @@ def test_links_and_components_match_all_pairs(spark, vectors):
     linked = (x @ x.T >= 0.93) & (label[:, None] == label)
     np.fill_diagonal(linked, False)
     n = np.array([got[i].n_links for i in range(len(vectors))])
-    assert (n <= linked.sum(1)).all() and n.sum() >= 0.98 * linked.sum()
+    assert (n == linked.sum(1)).all()
     for i in range(len(vectors)):
         assert got[i].kept == (got[i].component_id == i)
         assert linked[i].any() or got[i].component_id == i
@@ -38,6 +38,22 @@ def test_links_and_components_match_all_pairs(spark, vectors):
     assert vector_duplicates.link_vectors(spark.createDataFrame([], ROWS)).count() == 0
 
 
+@pytest.mark.parametrize("block", [vector_duplicates.BLOCK, 50_000])
+def test_no_link_is_lost_in_a_large_label(spark, block):
+    """20,000 vectors on one topic (cosine about 0.8), every hundredth with a near copy (about 0.95)."""
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(2 * unit(rng.standard_normal((1, 64))) + unit(rng.standard_normal((20_000, 64))))
+    x[100::200] = unit(x[::200] + 0.33 * unit(rng.standard_normal((100, 64))))
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    got = vector_duplicates.link_vectors(rows, block=block).toPandas().sort_values("vec_id")
+    linked = np.concatenate([np.argwhere(x[i : i + 1000] @ x.T >= 0.93) + [i, 0] for i in range(0, len(x), 1000)])
+    linked = linked[linked[:, 0] != linked[:, 1]]
+    assert len(linked) >= 200
+    assert got["n_links"].tolist() == np.bincount(linked[:, 0], minlength=len(x)).tolist()
+    assert got["component_id"].tolist() == vector_duplicates.merge_links(len(x), *linked.T).tolist()
+
+
 def test_top_k_matches_all_scores(spark, vectors):
     docs = vector_topk.whole_components(spark.createDataFrame(vectors + ODD, ROWS))
     rows = vector_topk.exact_top_k(docs, docs.where("vec_id % 50 = 0"), k=7).collect()
