@@ -3,20 +3,22 @@
 Three patterns find assigned passwords and tokens, access keys and long
 hexadecimal strings. Every other string that looks like a key is a candidate:
 a convolutional network reads it with the characters around it. The network is
-trained on the corpus itself, with the candidates that the patterns found as
-positive examples. In every second example the characters before the candidate
+trained on the corpus itself, with the candidates that the patterns found in any
+document as positive examples. Where a corpus has few examples of a kind,
+made-up ones are added. In every second example the characters before the candidate
 are taken from an ordinary string, so that it learns what a secret looks like
 and not only the word in front of it. Its scores are calibrated on examples
-kept aside, and a candidate is reported from the highest score on that still
-keeps the wanted share of known secrets.
+kept aside, and a candidate is reported if it is more likely a secret than not,
+or from a lower score on where only that keeps the wanted share of known secrets.
 
-Spans count code points, the end excluded. A null text has no spans. Where a
-corpus has too few examples of either kind, only the patterns are used.
+Spans count code points, the end excluded. A null text has no spans.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -38,10 +40,10 @@ KINDS = ("assign", "access", "hex", "network")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 DIGIT = re.compile(r"[0-9]")
 
-#: Documents searched for examples, at most about so many, and examples of each kind used.
+#: Documents searched for ordinary strings, at most about so many; known secrets are taken from all.
 MAX_TRAINING_DOCS = 20_000
-MAX_EXAMPLES = 2_000
-MIN_EXAMPLES = 20
+#: Examples of each kind. Made-up ones are added where the documents hold fewer.
+EXAMPLES = 2_000
 #: Share of known secrets that the reporting threshold keeps.
 RECALL = 0.98
 
@@ -146,7 +148,7 @@ def fit_network(views: list[str], known: np.ndarray, steps: int = 600, batch: in
 
 
 def _calibrate(net: CharacterNetwork, codes: np.ndarray, y: np.ndarray) -> None:
-    """Fit slope and shift of the logits, then the highest threshold that keeps enough known secrets."""
+    """Fit slope and shift of the logits, then the highest threshold up to even odds that keeps enough known secrets."""
     z = net.logits(codes)
     soft = np.where(y == 1, (y.sum() + 1) / (y.sum() + 2), 1 / (len(y) - y.sum() + 2))
     for _ in range(500):
@@ -155,11 +157,48 @@ def _calibrate(net: CharacterNetwork, codes: np.ndarray, y: np.ndarray) -> None:
         net.shift -= 0.05 * float(error.mean())
     secrets = np.sort(_logistic(net.slope * z + net.shift)[y == 1])
     if len(secrets):
-        net.threshold = float(secrets[int((1 - RECALL) * len(secrets))])
+        net.threshold = min(0.5, float(secrets[int((1 - RECALL) * len(secrets))]))
 
 
-def train_network(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> CharacterNetwork | None:
-    """Learn from the candidates of a bounded sample of ``docs`` (``doc_id, text``); null if there are too few."""
+_LETTERS, _DIGITS = string.ascii_letters, string.digits
+_KEY_CHARACTERS = (
+    "abcdef" + _DIGITS, string.ascii_lowercase + _DIGITS, string.ascii_uppercase + _DIGITS, _LETTERS + _DIGITS,
+    _LETTERS + _DIGITS + "+/", _LETTERS + _DIGITS + "_-")
+_KEY_NAMES = ("", "", "password = ", "token: ", 'secret="', "api_key=", "key ")
+_WORDS = (
+    "about archive article blog book chapter city data document download example field file forum green history home house "
+    "image index item journal letter library light main market message music news note number page paper photo picture "
+    "product project question release report river road school section series server station story street summer system "
+    "table test topic travel update user version video water week winter world www year").split()
+
+
+def _made_up_key(rng: random.Random) -> str:
+    return rng.choice(_KEY_NAMES) + "".join(rng.choices(rng.choice(_KEY_CHARACTERS), k=rng.randint(16, 64)))
+
+
+def _made_up_name(rng: random.Random) -> str:
+    """An address, path, file name, date range, number or compound with digits."""
+    if rng.random() < 0.2:
+        mark = rng.choice("-./")
+        return mark.join(str(rng.randrange(10 ** rng.randint(1, 4))) for _ in range(rng.randint(4, 8)))
+    words = [rng.choice((str.lower, str.lower, str.title, str.upper))(w) for w in rng.choices(_WORDS, k=rng.randint(2, 6))]
+    words[rng.randrange(len(words))] += str(rng.randrange(10 ** rng.randint(1, 4)))
+    marks = rng.choice(("-", "_", "/", ".", "./", "-/", "_/."))
+    return rng.choice(("", "", "https://")) + "".join(w + rng.choice(marks) for w in words) + rng.choice(("html", "org", "txt", "list"))
+
+
+def made_up_examples(known: bool, n: int) -> list[str]:
+    """``n`` candidates in their surroundings: random keys if ``known``, else ordinary strings."""
+    rng, views = random.Random(17), []
+    while len(views) < n:
+        own = (_made_up_key if known else _made_up_name)(rng)
+        before, after = (" ".join(rng.choices(_WORDS, k=9)) for _ in range(2))
+        views += candidates(f"{before} {own} {after}", [])[0]
+    return views[:n]
+
+
+def train_network(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> CharacterNetwork:
+    """Learn from the known secrets of all ``docs`` (``doc_id, text``) and the ordinary strings of a bounded sample."""
 
     def examples():
         def run(text: bytes) -> list[dict]:
@@ -169,14 +208,18 @@ def train_network(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -
         return run
 
     share = min(1.0, max_training_docs / max(1, docs.count()))
-    found = docs.where(hash_share("doc_id", share)).select(
-        F.inline(per_text("text", examples, "array<struct<view: string, known: boolean>>"))).distinct().checkpoint()
-    rows = [r for known in (True, False)
-            for r in found.where(F.col("known") == known).orderBy(F.xxhash64("view"), "view").limit(MAX_EXAMPLES).collect()]
-    y = np.array([r["known"] for r in rows], bool)
-    if min(y.sum(), len(y) - y.sum()) < MIN_EXAMPLES:
-        return None
-    return fit_network([r["view"] for r in rows], y)
+    found = docs.select(
+        hash_share("doc_id", share).alias("sampled"),
+        F.inline(per_text("text", examples, "array<struct<view: string, known: boolean>>")),
+    ).where("known or sampled").select("view", "known").distinct().checkpoint()
+    views, y = [], []
+    for known in (True, False):
+        best = found.where(F.col("known") == known).orderBy(F.xxhash64("view"), "view").limit(EXAMPLES).collect()
+        own = [r["view"] for r in best]
+        own += made_up_examples(known, EXAMPLES - len(own))
+        views += own
+        y += [known] * len(own)
+    return fit_network(views, np.array(y))
 
 
 def find_secrets(text: str, net: CharacterNetwork | None) -> list[Span]:
