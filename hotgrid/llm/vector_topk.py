@@ -106,8 +106,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame
     """(query_id, rank, vec_id, score): the k highest inner products of each query.
 
     Both inputs are (vec_id, vector) with whole-number components, small enough
-    that inner products stay below 2^53, where sums of doubles are exact.
+    that inner products stay below 2^53, where sums of doubles are exact. Of
+    queries with the same id, the one with the smallest vector is asked.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = vectors.mapInArrow(_pack, _BLOCK)
     n = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
     asked = queries.repartition(n).mapInArrow(_pack, _BLOCK).select(

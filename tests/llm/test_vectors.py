@@ -63,6 +63,9 @@ def test_top_k_matches_all_scores(spark, vectors):
         order = sorted((i for i in range(len(vectors)) if i != q), key=lambda i: (-scores[i], i))[:7]
         own = sorted((r["rank"], r.vec_id, r.score) for r in rows if r.query_id == q)
         assert own == [(k, i, scores[i]) for k, i in enumerate(order, 1)]
+    asked = docs.where("vec_id = 50")
+    repeated = vector_topk.exact_top_k(docs, asked.union(asked), k=7).collect()
+    assert sorted(repeated) == sorted(r for r in rows if r.query_id == 50)
     few = docs.where("vec_id < 3")
     assert vector_topk.exact_top_k(few, few.where("vec_id = 0")).count() == 2
     assert vector_topk.exact_top_k(few.limit(0), few.limit(0)).count() == 0
