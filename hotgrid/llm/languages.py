@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from hotgrid.llm.text import drop_columns_named, hash_share, is_held_out, per_text
 from hotgrid.sources import load_table
 
-#: Documents learned from, at most about so many, each with its whole text.
+#: Documents of each language learned from, at most about so many, each with its whole text.
 MAX_TRAINING_DOCS = 4_000
-#: Most frequent words, and n-grams of each length, that a model keeps.
+#: Most frequent words, and n-grams of each length, that a model keeps: of all languages together, and of each besides.
 MAX_ITEMS = 50_000
+MAX_OWN_ITEMS = 1_000
 LONGEST = 5
 UNKNOWN = "und"
 
@@ -75,9 +76,9 @@ class LanguageModel:
 
 
 def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
-    """Fit on ``doc_id, text, lang`` of documents outside the held-out fold."""
+    """Fit on ``doc_id, text, lang`` of documents outside the held-out fold, sampled language by language."""
     docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out("doc_id"))
-    share = min(1.0, max_training_docs / max(1, docs.select("doc_id").count()))
+    shares = docs.groupBy("lang").agg((max_training_docs / F.count("lang")).alias("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -97,25 +98,28 @@ def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS)
                         "item": list(items), "n": list(items.values())})
 
     counts = (
-        docs.where(hash_share("doc_id", share)).select("lang", "text")
+        docs.join(F.broadcast(shares), "lang").where(hash_share("doc_id", F.col("share"))).select("lang", "text")
         .mapInArrow(count, "size int, lang string, item string, n long")
         .groupBy("size", "item", "lang").agg(F.sum("n").alias("n"))
-        .groupBy("size", "item").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
+        .withColumn("own_place", F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "item")))
+        .groupBy("size", "item").agg(F.sum("n").alias("total"), F.min("own_place").alias("own_place"), F.collect_list(F.struct("lang", "n")).alias("by"))
     )
     best = Window.partitionBy("size").orderBy(F.desc("total"), "item")
-    kept = counts.withColumn("place", F.row_number().over(best)).where(F.col("place") <= MAX_ITEMS).collect()
+    kept = counts.withColumn("place", F.row_number().over(best)).where(
+        (F.col("place") <= MAX_ITEMS) | (F.col("own_place") <= MAX_OWN_ITEMS)).collect()
 
     languages = sorted({x["lang"] for r in kept for x in r["by"]})
     column = {lang: i for i, lang in enumerate(languages)}
-    counts_by = np.full((len(kept), len(languages)), 0.5)
+    counts_by = np.zeros((len(kept), len(languages)))
     places: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
     for i, r in enumerate(kept):
         places[0 if r["size"] == 0 else LONGEST + 1 - r["size"]][r["item"]] = i
         for x in r["by"]:
             counts_by[i, column[x["lang"]]] += x["n"]
-    for known in places:  # frequencies among items of the same size
+    for known in places:  # frequencies among items of the same size; an unseen item is as rare in every language
         own = list(known.values())
-        counts_by[own] = np.log(counts_by[own] / counts_by[own].sum(0))
+        total = np.maximum(counts_by[own].sum(0), 1)
+        counts_by[own] = np.log(counts_by[own] / total + 0.5 / total.max(initial=1))
     return LanguageModel(languages, places, counts_by)
 
 
