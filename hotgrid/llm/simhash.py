@@ -11,20 +11,18 @@ one third of the bits at a time. Of ``max_bits`` differences at most two thirds
 are left in one of the three views, where a much smaller ball (44 values for
 one flip) suffices:
 
-* two fingerprints alone in a cell are its smallest and largest, and are
-  compared directly;
-* fingerprints in a fuller cell emit their whole ball. Any two that meet there
+* two fingerprints alone in a cell are compared directly;
+* those in a fuller cell emit their whole ball. Any two that meet there
   are surely linked, so each is chained to the next and no list of pairs, which
   would grow with the square of a group, is ever made.
 
 Equal fingerprints are merged before all this, so thousands of copies cost as
-much as one. Null and wordless texts have fingerprint 0 and are linked like any
+much as one, and a cell can never hold more than its few free bits allow. Null and wordless texts have fingerprint 0 and are linked like any
 other. A row whose id is null keeps a fingerprint but never names a component.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -32,8 +30,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.text import drop_columns_named, per_text
+from hotgrid.llm.text import per_text
 from hotgrid.operators.components import connected_components
+from hotgrid.operators.spatial import SALT_ROWS, salt_hot_keys
 from hotgrid.sources import load_table
 
 SEED = 42
@@ -110,19 +109,14 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     # Each fingerprint becomes over a hundred rows, so the few bytes they take now are no measure of the tasks needed.
     n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprints = fingerprints.repartition(n_tasks)
-    cells = _in_views(fingerprints, flips)
+    cell = Window.partitionBy("view", "cell")
     shared = (
-        cells.groupBy("view", "cell").agg(F.count("fp").alias("n"), F.min("fp").alias("src"), F.max("fp").alias("dst"))
+        _in_views(fingerprints, flips)
+        .select(F.count("fp").over(cell).alias("n"), F.lag("fp").over(cell.orderBy("fp")).alias("src"), F.col("fp").alias("dst"))
         .where("n > 1").checkpoint()
     )
     pairs = shared.where((F.col("n") == 2) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
-
-    # Members of a fuller cell are the fingerprints whose view is one of the values around it.
-    full = shared.where("n > 2")
-    around = reduce(DataFrame.unionByName, [
-        full.where(F.col("view") == n).select(F.inline(_around(F.col("cell"), patterns, n)))
-        for n, _, patterns in _views(flips)]).distinct()
-    crowded = _in_views(fingerprints, 0).join(around, ["view", "cell"], "left_semi").select("fp").distinct()
+    crowded = shared.where("n > 2").select(F.col("dst").alias("fp")).distinct()
     ball = crowded.select("fp", F.explode(_longs(_flips(list(range(64)), max_bits // 2))).alias("flip"))
     meeting = Window.partitionBy("value").orderBy("fp")
     chained = ball.select("fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value")).select(
@@ -130,7 +124,9 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
     return pairs.select("src", "dst").unionByName(chained).distinct()
 
 
-def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+def link_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, salt_rows: int = SALT_ROWS
+) -> DataFrame:
     """(doc_id, fp, component_id) of every row of ``docs`` (``doc_id, text``).
 
     component_id is the smallest doc_id among the documents reachable over
@@ -142,9 +138,11 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     linked = connected_components(fingerprint_links(nodes.select("fp"), max_bits))
     found = nodes.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "root", F.coalesce("root", "fp")).checkpoint()
-    smallest = found.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = found.join(smallest, "root").select("fp", "component_id")
-    return rows.join(named, "fp", "left").select("doc_id", "fp", "component_id")
+    # A group may hold a third of all rows, under one root or one fingerprint.
+    found, smallest, keys = salt_hot_keys(found, found.groupBy("root").agg(F.min("first").alias("component_id")), ["root"], salt_rows)
+    named = found.join(smallest, keys).select("fp", "component_id")
+    rows, named, keys = salt_hot_keys(rows, named, ["fp"], salt_rows)
+    return rows.join(named, keys).select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -154,8 +152,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     linked = link_near_duplicates(docs, shingle_words, max_bits)
     copies = linked.where("doc_id != component_id").select("doc_id").distinct()
-    kept = drop_columns_named(docs, ["_text_hash"]).join(copies, "doc_id", "left_anti")
-    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    return kept.dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
