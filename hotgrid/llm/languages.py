@@ -7,8 +7,9 @@ which any is known, and adds their mean. The language with the largest total
 wins; its score is the posterior probability.
 
 A null text or one without letters is ``und`` with score 0, and so is every
-text when no document with a language was given to learn from. Equal totals go
-to the alphabetically first language.
+text when no document with a language was given to learn from. Number signs such
+as ½ are no letters. Equal totals go to the alphabetically first language. Very
+long texts are read whole, and repeated rows each get their own, equal result.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,12 +31,23 @@ from hotgrid.sources import load_table
 #: Documents of each language learned from, at most about so many, each with its whole text.
 MAX_TRAINING_DOCS = 4_000
 #: Most frequent words, and n-grams of each length, that a model keeps: of all languages together, and of each besides.
+#: Items as frequent as one that is too many stay out.
 MAX_ITEMS = 50_000
 MAX_OWN_ITEMS = 1_000
 LONGEST = 5
 UNKNOWN = "und"
 
 _WORD = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
+
+
+def _count_words(text: str) -> Counter:
+    words = Counter(_WORD.findall(text.lower()))
+    for word in [w for w in words if not w.isalpha()]:
+        n = words.pop(word)
+        for part in _LETTERS.findall(word):
+            words[part] += n
+    return words
 
 
 def _grams(word: str, n: int) -> list[str]:
@@ -62,7 +75,7 @@ class LanguageModel:
         return []
 
     def predict(self, text: bytes) -> dict[str, str | float]:
-        words = Counter(_WORD.findall(text.decode("utf-8", "replace").lower()))
+        words = _count_words(text.decode("utf-8", "replace"))
         if not words or not self.languages:
             return {"lang_pred": UNKNOWN, "score": 0.0}
         rows, weights = [], []
@@ -75,16 +88,23 @@ class LanguageModel:
         return {"lang_pred": self.languages[best], "score": float(1 / np.exp(total - total[best]).sum())}
 
 
+def _frequent(items: DataFrame, by: list[str], most: int, name: str) -> DataFrame:
+    """Per group, the smallest ``n`` with which at most ``most`` items are as frequent. Only the distinct ``n`` are sorted."""
+    falling = Window.partitionBy(*by).orderBy(F.desc("n"))
+    steps = items.groupBy(*by, "n").agg(F.count("item").alias("items")).withColumn("items", F.sum("items").over(falling))
+    return steps.where(F.col("items") <= most).groupBy(*by).agg(F.min("n").alias(name))
+
+
 def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -> LanguageModel:
     """Fit on ``doc_id, text, lang`` of documents outside the held-out fold, sampled language by language."""
-    docs = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out("doc_id"))
+    docs = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out("doc_id"))
     shares = docs.groupBy("lang").agg((max_training_docs / F.count("lang")).alias("share"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True):
-                words[lang].update(_WORD.findall(text.lower()))
+                words[lang] += _count_words(text)
             for lang, counts in words.items():
                 for size in range(LONGEST + 1):
                     items = counts
@@ -100,22 +120,24 @@ def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS)
     counts = (
         docs.join(F.broadcast(shares), "lang").where(hash_share("doc_id", F.col("share"))).select("lang", "text")
         .mapInArrow(count, "size int, lang string, item string, n long")
-        .groupBy("size", "item", "lang").agg(F.sum("n").alias("n"))
-        .withColumn("own_place", F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "item")))
-        .groupBy("size", "item").agg(F.sum("n").alias("total"), F.min("own_place").alias("own_place"), F.collect_list(F.struct("lang", "n")).alias("by"))
+        .groupBy("size", "item", "lang").agg(F.sum("n").alias("n")).checkpoint()
     )
-    best = Window.partitionBy("size").orderBy(F.desc("total"), "item")
-    kept = counts.withColumn("place", F.row_number().over(best)).where(
-        (F.col("place") <= MAX_ITEMS) | (F.col("own_place") <= MAX_OWN_ITEMS)).collect()
-
-    languages = sorted({x["lang"] for r in kept for x in r["by"]})
-    column = {lang: i for i, lang in enumerate(languages)}
-    counts_by = np.zeros((len(kept), len(languages)))
+    totals = counts.groupBy("size", "item").agg(F.sum("n").alias("n"))
+    common = totals.join(F.broadcast(_frequent(totals, ["size"], MAX_ITEMS, "least")), "size").where("n >= least")
+    own = counts.join(F.broadcast(_frequent(counts, ["size", "lang"], MAX_OWN_ITEMS, "least")), ["size", "lang"]).where("n >= least")
+    chosen = common.select("size", "item").union(own.select("size", "item")).distinct()
+    # As columns, since a row object for each count would take ten times the memory.
+    kept = counts.join(chosen, ["size", "item"]).orderBy("size", "item").toArrow()
+
+    languages = sorted(kept["lang"].unique().to_pylist())
+    row, n_rows = np.empty(len(kept), np.int64), 0
     places: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
-    for i, r in enumerate(kept):
-        places[0 if r["size"] == 0 else LONGEST + 1 - r["size"]][r["item"]] = i
-        for x in r["by"]:
-            counts_by[i, column[x["lang"]]] += x["n"]
+    for k, (size, item) in enumerate(zip(kept["size"].to_numpy(), kept["item"], strict=True)):
+        known = places[0 if size == 0 else LONGEST + 1 - size]
+        row[k] = known.setdefault(item.as_py(), n_rows)
+        n_rows += row[k] == n_rows
+    counts_by = np.zeros((n_rows, len(languages)))
+    counts_by[row, np.searchsorted(languages, kept["lang"].to_numpy().astype(str))] = kept["n"].to_numpy()
     for known in places:  # frequencies among items of the same size; an unseen item is as rare in every language
         own = list(known.values())
         total = np.maximum(counts_by[own].sum(0), 1)
