@@ -11,6 +11,7 @@ A null text is encoded as an empty one: no pieces.
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,6 +61,23 @@ class CharacterMap:
         return node ^ (unit >> 10) << ((unit & 0x200) >> 6)
 
 
+def repair(text: bytes) -> tuple[bytes, np.ndarray]:
+    """Replace what is no UTF-8 by U+FFFD; also the original position of each byte, and of the end."""
+    broken: list[tuple[int, int]] = []
+
+    def note(error: UnicodeDecodeError) -> tuple[str, int]:
+        broken.append((error.start, error.end))
+        return "\ufffd", error.end
+
+    codecs.register_error("hotgrid-note", note)
+    repaired = text.decode("utf-8", "hotgrid-note").encode()
+    places, at = [], 0
+    for start, end in broken:
+        places += [np.arange(at, start), np.full(3, start)]
+        at = end
+    return repaired, np.concatenate([*places, np.arange(at, len(text) + 1)])
+
+
 class PieceEncoder:
     """Encodes texts with one model file."""
 
@@ -115,11 +133,14 @@ class PieceEncoder:
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, starts, ends): the pieces and their spans of original bytes."""
         words = text.decode("utf-8", "replace")
+        repaired, places = (text, None) if "\ufffd" not in words else repair(text)
         ids = np.array(self.library.encode(words), np.int32)
         lengths = self.lengths[ids]
         if self.unknown is not None and (ids == self.unknown).any():
             lengths = np.array([len(p.encode()) for p in self.library.encode(words, out_type=str)])
-        edges = self.alignment(text)[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
+        edges = self.alignment(repaired)[np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)]
+        if places is not None:
+            edges = places[edges]
         return ids, edges[:-1].astype(np.int32), edges[1:].astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
@@ -159,12 +180,13 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encoding and round trip of every document: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    """Encoding and round trip of every document: doc_id, n_tokens, ids_sha256, decoded_sha256, starts, ends.
 
-    The first digest is taken over the decimal ids joined by commas.
+    The first digest is taken over the decimal ids joined by commas. starts and
+    ends hold the bytes of the text that each piece came from.
     """
     encoded = encode_pieces(load_table(spark, tables_dir, "documents"), tokenizer_file(MODEL, tokenizer_dir))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"), "starts", "ends")

@@ -10,8 +10,11 @@ are taken from an ordinary string, so that it learns what a secret looks like
 and not only the word in front of it. Its scores are calibrated on examples
 kept aside, and a candidate is reported if it is more likely a secret than not,
 or from a lower score on where only that keeps the wanted share of known secrets.
+Long candidates are read in overlapping windows to their end; the highest score
+counts. A candidate that a pattern covers only in part is scored as a whole.
 
-Spans count code points, the end excluded. A null text has no spans.
+Spans count code points, the end excluded. A null text has no spans. Very long
+texts are scanned whole, and repeated rows each get their own, equal result.
 """
 
 from __future__ import annotations
@@ -19,10 +22,9 @@ from __future__ import annotations
 import random
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -63,19 +65,38 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + [(m.start(), m.end(), "hex", 1.0) for m in HEX.finditer(text)]
 
 
-def candidates(text: str, spans: list[Span]) -> tuple[list[str], list[tuple[int, int]], list[bool]]:
-    """Key-like strings of a text: their surroundings, their spans, and whether a pattern found them."""
-    views, places, known = [], [], []
-    found = sorted(s[:2] for s in spans)
-    starts, reach = [a for a, _ in found], list(accumulate((b for _, b in found), max))
-    for m in CANDIDATE.finditer(text):
-        if not DIGIT.search(text, m.start(), m.end()):
-            continue
-        places.append(m.span())
-        views.append(text[max(0, m.start() - BEFORE) : m.start()].rjust(BEFORE) + text[m.start() : m.start() + INSIDE].ljust(INSIDE))
-        before = bisect_left(starts, m.end())
-        known.append(before > 0 and reach[before - 1] > m.start())
-    return views, places, known
+def _view(text: str, at: int) -> str:
+    """What the network reads from a position on: the characters before it and those that follow."""
+    return text[max(0, at - BEFORE) : at].rjust(BEFORE) + text[at : at + INSIDE].ljust(INSIDE)
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Spans of the key-like strings of a text."""
+    return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(text, m.start(), m.end())]
+
+
+def _merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that spans cover together."""
+    starts, ends = [], []
+    for start, end in sorted(s[:2] for s in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def touched(places: list[tuple[int, int]], spans: list[Span]) -> list[bool]:
+    """Whether any span shares a character with each place."""
+    starts, ends = _merged(spans)
+    return [(i := bisect_left(starts, end)) > 0 and ends[i - 1] > start for start, end in places]
+
+
+def uncovered(places: list[tuple[int, int]], spans: list[Span]) -> list[tuple[int, int]]:
+    """The places that spans do not cover from end to end."""
+    starts, ends = _merged(spans)
+    return [(start, end) for start, end in places if (i := bisect_right(starts, start)) == 0 or ends[i - 1] < end]
 
 
 def _codes(views: list[str]) -> np.ndarray:
@@ -193,7 +214,8 @@ def made_up_examples(known: bool, n: int) -> list[str]:
     while len(views) < n:
         own = (_made_up_key if known else _made_up_name)(rng)
         before, after = (" ".join(rng.choices(_WORDS, k=9)) for _ in range(2))
-        views += candidates(f"{before} {own} {after}", [])[0]
+        text = f"{before} {own} {after}"
+        views += [_view(text, start) for start, _ in candidates(text)]
     return views[:n]
 
 
@@ -203,8 +225,8 @@ def train_network(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS) -
     def examples():
         def run(text: bytes) -> list[dict]:
             text = text.decode("utf-8", "replace")
-            views, _, known = candidates(text, pattern_spans(text))
-            return [{"view": v, "known": k} for v, k in zip(views, known, strict=True)]
+            places = candidates(text)
+            return [{"view": _view(text, p[0]), "known": k} for p, k in zip(places, touched(places, pattern_spans(text)), strict=True)]
         return run
 
     share = min(1.0, max_training_docs / max(1, docs.count()))
@@ -226,11 +248,12 @@ def find_secrets(text: str, net: CharacterNetwork | None) -> list[Span]:
     """All spans of a text, by start and then kind."""
     spans = pattern_spans(text)
     if net is not None:
-        views, places, known = candidates(text, spans)
-        open_ = [i for i, k in enumerate(known) if not k]
-        if open_:
-            scores = net.score([views[i] for i in open_])
-            spans += [(*places[i], "network", float(s)) for i, s in zip(open_, scores, strict=True) if s >= net.threshold]
+        places = uncovered(candidates(text), spans)
+        # Windows overlap by half; the last one reaches the end.
+        at = [range(start, max(start + 1, end - INSIDE // 2), INSIDE // 2) for start, end in places]
+        if places:
+            scores = np.maximum.reduceat(net.score([_view(text, i) for own in at for i in own]), np.cumsum([0, *map(len, at[:-1])]))
+            spans += [(*p, "network", float(s)) for p, s in zip(places, scores, strict=True) if s >= net.threshold]
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -27,7 +27,7 @@ def is_held_out(doc_id: str) -> Column:
 
 def hash_share(doc_id: str, share: float | Column) -> Column:
     """True for about ``share`` of all ids, the same ones in every table and run."""
-    return F.pmod(F.xxhash64(F.col(doc_id), F.lit("sample")), F.lit(1_000_000)) < (share * 1_000_000 if isinstance(share, Column) else int(share * 1_000_000))
+    return F.xxhash64(F.col(doc_id), F.lit("sample")).cast("double") / 2.0**64 + 0.5 <= share
 
 
 def per_text(text: str, make: Callable[[], Callable[[bytes], Any]], ddl: str) -> Column:

@@ -114,8 +114,11 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame
     n = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
     asked = queries.repartition(n).mapInArrow(_pack, _BLOCK).select(
         F.col("size").alias("q_size"), F.col("ids").alias("q_ids"), F.col("exact").alias("q_exact"))
-    # The stated queries meet all rows block by block: a few large rows on either side.
-    meeting = blocks.crossJoin(asked).where("size = q_size")
+    # The stated queries meet all rows block by block. Every task takes a share of the blocks and all queries of their length.
+    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = asked.withColumn("q_task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    blocks = blocks.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(n_tasks)).cast("int"))
+    meeting = blocks.join(asked, (F.col("task") == F.col("q_task")) & (F.col("size") == F.col("q_size")))
     found = meeting.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -69,3 +69,21 @@ def test_top_k_matches_all_scores(spark, vectors):
     few = docs.where("vec_id < 3")
     assert vector_topk.exact_top_k(few, few.where("vec_id = 0")).count() == 2
     assert vector_topk.exact_top_k(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_search_is_spread_over_tasks(spark, vectors):
+    blocks = spark.createDataFrame(vectors, ROWS).repartition(24)
+    whole = vector_topk.whole_components(blocks)
+    found = vector_topk.exact_top_k(whole, whole.where("vec_id % 100 = 0"))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        want = found.collect()
+        for k, v in zip(old, ("-1", "false")):
+            spark.conf.set(k, v)
+        found = vector_topk.exact_top_k(whole, whole.where("vec_id % 100 = 0"))
+        assert sorted(found.collect()) == sorted(want)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(task" in plan
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
