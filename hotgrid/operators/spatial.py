@@ -28,7 +28,8 @@ location is one weighted row rather than millions.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -301,6 +302,53 @@ def range_join(
     return joined.where(residual).select(*rects.columns, *points.columns)
 
 
+# A border cell with more locations than this is looked at in parts.
+LEAF_LOCATIONS = 64
+
+
+def cover_cells(rects: DataFrame, located: DataFrame, plan: LevelPlan, leaf: int = LEAF_LOCATIONS) -> DataFrame:
+    """The occupied cells under each rectangle: its columns, the bucket, ``_hg_whole`` and ``_hg_total``.
+
+    ``located`` holds weighted locations in the buckets of every level. A cell
+    strictly between those of a rectangle's corners is whole: every point in it
+    lies inside, so its total can stand for them. A border cell with many locations
+    is replaced by its occupied parts on the next finer level.
+    """
+    level, bx, by, whole = (f"{_B}{c}" for c in ("level", "bx", "by", "whole"))
+    totals = located.groupBy(level, bx, by).agg(F.sum(f"{_B}w").alias(f"{_B}total"), F.count(F.lit(1)).alias(f"{_B}places"))
+    buckets, carried, done = rect_buckets(rects, plan), None, []
+    for k in reversed(range(len(plan.widths))):
+        if k not in plan.levels and carried is None:
+            continue
+        at = buckets.where(F.col(level) == k)
+        at = (at if carried is None else at.unionByName(carried)).join(totals.where(F.col(level) == k), [level, bx, by])
+        w = F.lit(plan.widths[k])
+        inner = [(F.col(b) > _cell(F.col(f"{c}min"), w)) & (F.col(b) < _cell(F.col(f"{c}max"), w)) for b, c in ((bx, "x"), (by, "y"))]
+        at = at.withColumn(whole, inner[0] & inner[1])
+        split = ~F.col(whole) & (F.col(f"{_B}places") > leaf) & F.lit(k > 0)
+        done.append(at.where(~split))
+        if k > 0:
+            w, carried = F.lit(plan.widths[k - 1]), at.where(split).select(*rects.columns, bx, by)
+            for b, c in ((bx, "x"), (by, "y")):
+                parts = F.sequence(F.greatest(F.col(b) * FANOUT, _cell(F.col(f"{c}min"), w)), F.least(F.col(b) * FANOUT + FANOUT - 1, _cell(F.col(f"{c}max"), w)))
+                carried = carried.withColumn(b, F.explode(parts))
+            carried = carried.withColumn(level, F.lit(k - 1))
+    return reduce(DataFrame.unionByName, done).select(*rects.columns, level, bx, by, whole, f"{_B}total")
+
+
+def _count_by_cells(rects: DataFrame, points: DataFrame, keys: list[str], plan: LevelPlan, salt_rows: int) -> DataFrame:
+    """(keys..., n_points) from cell totals; single points are tested only along the borders of rectangles."""
+    w, on = f"{_B}w", [f"{_B}level", f"{_B}bx", f"{_B}by"]
+    locations = points.groupBy("x", "y").agg(F.count(F.lit(1)).alias(w))
+    located = point_buckets(locations, replace(plan, levels=tuple(range(len(plan.widths)))))
+    cells = cover_cells(rects, located, plan)
+    whole = cells.where(f"{_B}whole").select(*keys, F.col(f"{_B}total").alias(w))
+    located, border, on = salt_hot_keys(located, cells.where(f"not {_B}whole"), on, salt_rows)
+    tested = border.join(located, on).where(
+        contains(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col("x"), F.col("y"))).select(*keys, w)
+    return whole.unionByName(tested).groupBy(*keys).agg(F.sum(w).cast("bigint").alias("n_points"))
+
+
 def count_points_in_rects(
     rects: DataFrame,
     points: DataFrame,
@@ -315,7 +363,9 @@ def count_points_in_rects(
 ) -> DataFrame:
     """(key..., point_keys..., n_points): (rectangle row, point row) pairs per key.
 
-    Only keys with at least one point appear. When the expanded rectangles
+    Only keys with at least one point appear. Where rectangles differ much in
+    size, cells inside a rectangle are added up as totals and only those on its
+    border are tested point by point. Otherwise, when the expanded rectangles
     fit a broadcast, points are joined where they lie and never shuffled.
     Otherwise rows with equal coordinates (and point keys) are collapsed into
     one weighted row first; partial aggregation merges a hot location inside
@@ -325,6 +375,9 @@ def count_points_in_rects(
     """
     keys = [key] if isinstance(key, str) else list(key)
     plan = plan_levels(rects, cell_size)
+    if len(plan.widths) > 1 and collapse and not point_keys:
+        return _count_by_cells(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), points.select(
+            F.col(x).alias("x"), F.col(y).alias("y")), keys, plan, salt_rows)
     rb = rect_buckets(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), plan)
     w = f"{_B}w"
     fits = plan.fits(broadcast_max_rows)
@@ -385,6 +438,22 @@ def count_points_in_any_rect(
     return total.crossJoin(inside.agg(F.coalesce(F.sum(w), F.lit(0)).alias("n_inside")))  # one row each
 
 
+def _count_over_cells(boxes: DataFrame, points: DataFrame, keys: list[str], plan: LevelPlan, salt_rows: int) -> DataFrame:
+    """(keys..., n_rects): boxes that hold a whole cell are counted once per cell, the others are tested location by location."""
+    w, x, y, on = f"{_B}w", f"{_B}x", f"{_B}y", [f"{_B}level", f"{_B}bx", f"{_B}by"]
+    locations = points.groupBy(x, y).agg(F.count(F.lit(1)).alias(f"{_B}n"))
+    located = point_buckets(locations, replace(plan, levels=tuple(range(len(plan.widths)))), x, y)
+    cells = cover_cells(boxes.withColumnRenamed(w, f"{_B}boxes"), located.withColumn(w, F.col(f"{_B}n")), plan)
+    whole = cells.where(f"{_B}whole").groupBy(*on).agg(F.sum(f"{_B}boxes").alias(w))
+    inside = located.join(whole, on).select(x, y, w)
+    located, border, on = salt_hot_keys(located, cells.where(f"not {_B}whole"), on, salt_rows)
+    tested = border.join(located, on).where(
+        contains(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), F.col(x), F.col(y))).select(x, y, F.col(f"{_B}boxes").alias(w))
+    found = inside.unionByName(tested).groupBy(x, y).agg(F.sum(w).alias(w))
+    points, found, on = salt_hot_keys(points, found, [x, y], salt_rows)
+    return points.join(found, on).groupBy(*keys).agg(F.sum(w).cast("bigint").alias("n_rects"))
+
+
 def count_rects_over_points(
     points: DataFrame,
     rects: DataFrame,
@@ -403,9 +472,11 @@ def count_rects_over_points(
     keys = [key] if isinstance(key, str) else list(key)
     boxes = rects.groupBy("xmin", "ymin", "xmax", "ymax").agg(F.count(F.lit(1)).alias(f"{_B}w"))
     plan = plan_levels(boxes, cell_size)
+    own = points.select(*keys, F.col(x).alias(f"{_B}x"), F.col(y).alias(f"{_B}y"))
+    if len(plan.widths) > 1:
+        return _count_over_cells(boxes, own, keys, plan, salt_rows)
     rb = rect_buckets(boxes, plan)
-    pb = point_buckets(points.select(*keys, F.col(x).alias(f"{_B}x"), F.col(y).alias(f"{_B}y")), plan,
-                       f"{_B}x", f"{_B}y")
+    pb = point_buckets(own, plan, f"{_B}x", f"{_B}y")
     on = [f"{_B}level", f"{_B}bx", f"{_B}by"]
     if plan.fits(broadcast_max_rows):
         rb = F.broadcast(rb)

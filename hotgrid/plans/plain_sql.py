@@ -325,7 +325,40 @@ HOT_CELLS_DAY_OF_YEAR_SQL = _with(_TRIPS, _cube_by("0", 366, "dayofyear(pickup_t
 HOT_CELLS_PER_MONTH_SQL = _with(_TRIPS, _cube_by("strftime(pickup_ts, '%Y-%m')", 31, "day(pickup_ts)")) + (
     "SELECT k AS month, rank, cx, cy, cz, g_score FROM kranked WHERE rank <= 50")
 
+KNN_JOIN_SQL = f"""WITH {_POINTS},
+near AS (SELECT a.point_id, b.point_id AS neighbor_id, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance
+    FROM pts a JOIN pts b ON a.point_id <> b.point_id),
+ranked AS (SELECT point_id, CAST(row_number() OVER (PARTITION BY point_id ORDER BY distance, neighbor_id) AS INT) AS rank,
+    neighbor_id, distance FROM near)
+SELECT point_id, rank, neighbor_id, distance FROM ranked WHERE rank <= 5"""
+
+BOX_OVERLAPS_SQL = f"""WITH {_BOXES}
+SELECT a.box_id, b.box_id AS box_id_right,
+    (least(a.xmax, b.xmax) - greatest(a.xmin, b.xmin)) * (least(a.ymax, b.ymax) - greatest(a.ymin, b.ymin)) AS overlap_area
+FROM bxs a JOIN bxs b ON a.box_id < b.box_id AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"""
+
+#: Dropoffs, read by the same rules as pickups.
+_DROPOFFS = _TRIPS
+for _a, _b in (("pickup_", "dropoff_"), ("tr_", "dr_"), ("tps AS", "dps AS"), ("trips AS", "drops AS")):
+    _DROPOFFS = _DROPOFFS.replace(_a, _b)
+
+
+def _placed(name: str, trips: str, ts: str) -> str:
+    return f"""
+{name} AS (SELECT DISTINCT trip_id, {ts} AS ts, CAST(floor(x / 1e-2) AS INTEGER) AS cx, CAST(floor(y / 1e-2) AS INTEGER) AS cy FROM {trips}
+    WHERE floor(x / 1e-2) BETWEEN -7450 AND -7370 AND floor(y / 1e-2) BETWEEN 4050 AND 4090)"""
+
+
+NEXT_PICKUP_SQL = f"""WITH {_TRIPS}, {_DROPOFFS}, {_placed("p", "trips", "pickup_ts")}, {_placed("d", "drops", "dropoff_ts")},
+found AS (SELECT d.trip_id, d.cx, d.cy, d.ts AS dropoff_ts, p.trip_id AS next_trip_id, p.ts AS next_pickup_ts,
+    date_diff('second', d.ts, p.ts) AS wait_seconds, row_number() OVER (PARTITION BY d.trip_id ORDER BY p.ts, p.trip_id) AS nth
+    FROM d LEFT JOIN p ON p.cx = d.cx AND p.cy = d.cy AND p.ts >= d.ts AND p.trip_id <> d.trip_id)
+SELECT * EXCLUDE (nth) FROM found WHERE nth = 1"""
+
 PLAIN_SQL = {
+    "next_pickup": NEXT_PICKUP_SQL,
+    "knn_join": KNN_JOIN_SQL,
+    "box_overlaps": BOX_OVERLAPS_SQL,
     "read_points": READ_POINTS_SQL,
     "read_rectangles": READ_RECTANGLES_SQL,
     "read_zones": READ_ZONES_SQL,

@@ -6,10 +6,10 @@ import os
 import pytest
 
 from frames import assert_same_rows, duck
-from hotgrid.plans import hotspots, spatial
+from hotgrid.plans import hotspots, places, spatial
 from hotgrid.plans.plain_sql import PLAIN_SQL
 
-JOBS = {name: getattr(spatial, name, None) or getattr(hotspots, name) for name in PLAIN_SQL}
+JOBS = {name: getattr(spatial, name, None) or getattr(hotspots, name, None) or getattr(places, name) for name in PLAIN_SQL}
 ORDERED = {"hot_zones", "hot_zones_include_empty"}
 
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -233,3 +234,26 @@ def test_max_before_matches_brute_force(spark):
     got = sorted((r.t, r.v, r.m) for r in max_before(df, "t", "v", "m").collect())
     want = sorted((t, v, max((w for s, w in rows if s < t), default=None)) for t, v in rows)
     assert got == want
+
+
+def test_large_boxes_are_counted_by_cells(spark):
+    """A box over all points, boxes of every size, and a location with a third of all points."""
+    rng = random.Random(12)
+    points = [(i, rng.gauss(0, 3), rng.gauss(0, 3)) for i in range(1500)] + [(i, 0.5, 0.5) for i in range(1500, 2250)]
+    rects = [(-1, -99.0, -99.0, 99.0, 99.0), (-2, 0.5, 0.5, 0.5, 0.5), (-3, -40.0, 0.5, 40.0, 90.0)]
+    for i in range(300):
+        x, y, w = rng.gauss(0, 3), rng.gauss(0, 3), rng.choice([0.05, 0.05, 0.05, 1, 20]) * rng.random()
+        rects.append((i, x, y, x + w, y + w))
+    pairs = _brute_range(points, rects)
+    pts, boxes = _points(spark, points), _rects(spark, rects)
+    for salt in (50, sp.SALT_ROWS):
+        inside = {r.box_id: r.n_points for r in sp.count_points_in_rects(boxes, pts, "box_id", salt_rows=salt).collect()}
+        over = {r.point_id: r.n_rects for r in sp.count_rects_over_points(pts, boxes, "point_id", salt_rows=salt).collect()}
+        assert inside == Counter(b for b, _ in pairs) and over == Counter(p for _, p in pairs)
+
+    plan = sp.plan_levels(boxes)
+    locations = pts.groupBy("x", "y").agg(F.count("*").alias("_hg_w"))
+    located = sp.point_buckets(locations, sp.replace(plan, levels=tuple(range(len(plan.widths)))))
+    largest = sp.cover_cells(boxes.where("box_id = -1"), located, plan).collect()
+    assert sum(r._hg_total for r in largest) == len(points)
+    assert sum(r._hg_total for r in largest if not r._hg_whole) < 0.1 * len(points)  # only these are tested
