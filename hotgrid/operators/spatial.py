@@ -155,13 +155,15 @@ def distance_query(points: DataFrame, center: tuple[float, float], d: float, x:
 @dataclass(frozen=True)
 class LevelPlan:
     """Bucket widths per level, the level of each size bin, the levels that
-    hold rectangles, and upper bounds on the (rectangle, bucket) rows and their bytes."""
+    hold rectangles, upper bounds on the (rectangle, bucket) rows and their bytes,
+    and the number of rectangles above the finest level."""
 
     widths: tuple[float, ...]
     levels: tuple[int, ...]
     n_bucket_rows: int
     bin_levels: tuple[tuple[int, int], ...] = ()
     n_bytes: int = 0
+    n_large: int = 0
 
     def fits(self, max_rows: int) -> bool:
         return self.n_bucket_rows <= max_rows and self.n_bytes <= BROADCAST_MAX_BYTES
@@ -225,7 +227,8 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
         own = n * (math.floor(edge(b) / widths[level]) + 2) ** 2
         rows += own
         size += own * width[b]
-    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels, int(size))
+    n_large = sum(n for (_, n), (_, level) in zip(bins, bin_levels) if level)
+    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels, int(size), n_large)
 
 
 def size_bin(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -302,6 +305,10 @@ def range_join(
     return joined.where(residual).select(*rects.columns, *points.columns)
 
 
+# Up to so many large rectangles, holding every point against each of them costs
+# a fixed amount per point, less than adding up cells does.
+FEW_LARGE = 200
+
 # A border cell with more locations than this is looked at in parts.
 LEAF_LOCATIONS = 64
 
@@ -360,11 +367,12 @@ def count_points_in_rects(
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     collapse: bool = True,
     salt_rows: int = SALT_ROWS,
+    few_large: int = FEW_LARGE,
 ) -> DataFrame:
     """(key..., point_keys..., n_points): (rectangle row, point row) pairs per key.
 
-    Only keys with at least one point appear. Where rectangles differ much in
-    size, cells inside a rectangle are added up as totals and only those on its
+    Only keys with at least one point appear. Where there are more than
+    ``few_large`` large rectangles, cells inside a rectangle are added up as totals and only those on its
     border are tested point by point. Otherwise, when the expanded rectangles
     fit a broadcast, points are joined where they lie and never shuffled.
     Otherwise rows with equal coordinates (and point keys) are collapsed into
@@ -375,7 +383,7 @@ def count_points_in_rects(
     """
     keys = [key] if isinstance(key, str) else list(key)
     plan = plan_levels(rects, cell_size)
-    if len(plan.widths) > 1 and collapse and not point_keys:
+    if plan.n_large > few_large and collapse and not point_keys:
         return _count_by_cells(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), points.select(
             F.col(x).alias("x"), F.col(y).alias("y")), keys, plan, salt_rows)
     rb = rect_buckets(rects.select(*keys, "xmin", "ymin", "xmax", "ymax"), plan)
@@ -463,6 +471,7 @@ def count_rects_over_points(
     cell_size: float | None = None,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
     salt_rows: int = SALT_ROWS,
+    few_large: int = FEW_LARGE,
 ) -> DataFrame:
     """(key..., n_rects): for each point key, how many rectangle rows contain it.
 
@@ -473,7 +482,7 @@ def count_rects_over_points(
     boxes = rects.groupBy("xmin", "ymin", "xmax", "ymax").agg(F.count(F.lit(1)).alias(f"{_B}w"))
     plan = plan_levels(boxes, cell_size)
     own = points.select(*keys, F.col(x).alias(f"{_B}x"), F.col(y).alias(f"{_B}y"))
-    if len(plan.widths) > 1:
+    if plan.n_large > few_large:
         return _count_over_cells(boxes, own, keys, plan, salt_rows)
     rb = rect_buckets(boxes, plan)
     pb = point_buckets(own, plan, f"{_B}x", f"{_B}y")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import parse_point_text, parse_rect_text
 from hotgrid.operators import spatial as sp
+from hotgrid.operators.approx import estimate_pairs_within
 from hotgrid.plans import approx, hotspots, inputs, runs, spatial
 from hotgrid.sources.text import write_many
 
@@ -40,6 +41,13 @@ def test_estimates_of_cells_and_edge_distances(spark, tables):
     assert approx.approx_distance_join_count(spark, tables, d=0.0).first().est_pairs == same
 
 
+def test_estimate_of_crowded_spots_near_the_distance(spark):
+    """Two spots hold all points, just within the distance or just beyond it."""
+    for apart, pairs in ((0.0999, 1_000_000), (0.1001, 500_000)):
+        spots = spark.range(1000).select((F.col("id") % 2 * apart).alias("x"), F.lit(0.05).alias("y"))
+        assert abs(estimate_pairs_within(spots, 0.1).first().est_pairs - pairs) <= 0.1 * pairs
+
+
 def test_quantiles_within_one_percent_of_rank(spark, tables):
     counts = sorted(r.n_points for r in hotspots.cell_counts(spark, tables).collect())
     n = len(counts)

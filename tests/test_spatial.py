@@ -247,8 +247,8 @@ def test_large_boxes_are_counted_by_cells(spark):
     pairs = _brute_range(points, rects)
     pts, boxes = _points(spark, points), _rects(spark, rects)
     for salt in (50, sp.SALT_ROWS):
-        inside = {r.box_id: r.n_points for r in sp.count_points_in_rects(boxes, pts, "box_id", salt_rows=salt).collect()}
-        over = {r.point_id: r.n_rects for r in sp.count_rects_over_points(pts, boxes, "point_id", salt_rows=salt).collect()}
+        inside = {r.box_id: r.n_points for r in sp.count_points_in_rects(boxes, pts, "box_id", salt_rows=salt, few_large=0).collect()}
+        over = {r.point_id: r.n_rects for r in sp.count_rects_over_points(pts, boxes, "point_id", salt_rows=salt, few_large=0).collect()}
         assert inside == Counter(b for b, _ in pairs) and over == Counter(p for _, p in pairs)
 
     plan = sp.plan_levels(boxes)
