@@ -104,7 +104,7 @@ def train_languages(docs: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS)
         for b in batches:
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(b["lang"].to_pylist(), b["text"].to_pylist(), strict=True):
-                words[lang] += _count_words(text)
+                words[lang].update(_count_words(text))
             for lang, counts in words.items():
                 for size in range(LONGEST + 1):
                     items = counts
