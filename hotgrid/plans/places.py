@@ -1,4 +1,4 @@
-"""Jobs on how places lie to each other: nearest points, overlapping boxes, regions, busiest boxes, next pickups."""
+"""Jobs on how places lie to each other: nearest points, overlapping and covering boxes, regions, busiest boxes, next pickups."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.cells import NYC_GRID
 from hotgrid.operators import boxes as bx
-from hotgrid.operators import following, nearest, volumes
+from hotgrid.operators import coverage, following, nearest, volumes
 from hotgrid.plans import hotspots, inputs
 from hotgrid.sources.tables import load_table, parse_trips
 
@@ -28,6 +28,11 @@ def box_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bx.overlapping_pairs(inputs.boxes(spark, tables_dir), "box_id")
 
 
+def covered_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The area inside at least one bounding box, each place counted once: covered_area."""
+    return spark.createDataFrame([(coverage.covered_area(inputs.boxes(spark, tables_dir)),)], "covered_area double")
+
+
 def adaptive_regions(spark: SparkSession, tables_dir: str, max_points: int = REGION_PICKUPS, max_level: int = REGION_LEVELS) -> DataFrame:
     """The map in regions of at most ``max_points`` pickups, small where they are dense: level, qx, qy, n_points."""
     pickups = inputs.trips(spark, tables_dir, need_time=False).select("x", "y")
