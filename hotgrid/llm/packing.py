@@ -3,8 +3,8 @@
 Whole windows of a long document are sequences of their own. What is left of
 every document is packed with its neighbours: the texts are sorted by MinHash
 and split into shards of bounded size, and each shard holds a BM25 inverted
-index over token ids, weighted by their document frequencies in the whole
-corpus. The first unused text of a shard seeds a window; the index returns the
+index over token ids, weighted by their document frequencies in the whole texts
+of the corpus. The first unused text of a shard seeds a window; the index returns the
 unused texts nearest to it, which fill the window in turn. The last one is cut
 where the window is full and its rest stays available, so only the last window
 of a shard can have padding.
@@ -31,8 +31,8 @@ WINDOW = 1024
 END_TOKEN = 0
 #: Tokens of document remainders that a shard holds on average.
 SHARD_TOKENS = 1 << 20
-#: Terms of a seed, its heaviest, that are looked up in the index.
-QUERY_TERMS = 16
+#: A term in more than this share of a shard's texts has a full row of weights instead of postings.
+COMMON = 1 / 8
 K1, B = 1.2, 0.75
 
 _PIECE = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -48,18 +48,27 @@ class ShardIndex:
         doc, term = np.divmod(pairs, len(idf))
         saturation = K1 * (1 - B + B * lengths[doc] / lengths.mean())
         weight = idf[term] * tf * (K1 + 1) / (tf + saturation)
-        self.n, self.term, self.weight = len(texts), term, weight
+        self.n, self.term = len(texts), term
         self.of_doc = np.searchsorted(doc, np.arange(len(texts) + 1))
-        by_term = np.argsort(term, kind="stable")
+        counts = np.bincount(term, minlength=len(idf))
+        common = np.flatnonzero(counts > COMMON * len(texts))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        full = self.row[term] >= 0
+        self.rows = np.zeros((len(common), len(texts)), np.float32)
+        self.rows[self.row[term[full]], doc[full]] = weight[full]
+        by_term = np.flatnonzero(~full)[np.argsort(term[~full], kind="stable")]
         self.docs, self.weights = doc[by_term], weight[by_term]
-        self.of_term = np.searchsorted(term[by_term], np.arange(len(idf) + 1))
+        self.counts = np.where(self.row < 0, counts, 0)
+        self.ends = np.cumsum(self.counts)
 
     def scores(self, seed: int) -> np.ndarray:
-        """Score of every text of the shard for the seed's heaviest terms."""
-        own = slice(self.of_doc[seed], self.of_doc[seed + 1])
-        heaviest = self.term[own][np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
-        postings = np.concatenate([np.arange(self.of_term[t], self.of_term[t + 1]) for t in heaviest])
-        return np.bincount(self.docs[postings], self.weights[postings], self.n)
+        """BM25 score of every text of the shard for all terms of the seed."""
+        terms = self.term[self.of_doc[seed] : self.of_doc[seed + 1]]
+        counts = self.counts[terms]
+        postings = np.repeat(self.ends[terms] - np.cumsum(counts), counts) + np.arange(counts.sum())
+        rows = self.row[terms]
+        return np.bincount(self.docs[postings], self.weights[postings], self.n) + self.rows[rows[rows >= 0]].sum(0)
 
 
 def pack_shard(texts: list[np.ndarray], idf: np.ndarray, window: int = WINDOW) -> Iterator[list[tuple[int, int, int]]]:
@@ -163,10 +172,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> Da
         yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n[term])], ["term", "n"])
 
     frequency = np.zeros(n_vocab)
-    for r in rests.mapInArrow(count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+    for r in encoded.select("tokens").mapInArrow(count_documents, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
         frequency[r["term"]] = r["n"]
-    one = rests.agg(F.count("n").alias("docs"), F.coalesce(F.sum(F.col("n") - F.col("start")), F.lit(0)).alias("tokens")).first()
+    one = encoded.agg(F.count("*").alias("docs"), F.coalesce(F.sum(n_tokens - whole), F.lit(0)).alias("tokens")).first()
     idf = np.log1p((one["docs"] - frequency + 0.5) / (frequency + 0.5))
+    idf[END_TOKEN] = 0  # every text has it
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = pa.Table.from_batches(batches) if (batches := list(batches)) else None
