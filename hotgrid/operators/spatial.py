@@ -92,7 +92,7 @@ SALT_ROWS = 2_000_000
 
 
 def salt_hot_keys(
-    many: DataFrame, few: DataFrame, keys: list[str], salt_rows: int = SALT_ROWS
+    many: DataFrame, few: DataFrame, keys: list[str], salt_rows: int = SALT_ROWS, by: list[str] | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Split join keys that hold too many rows of ``many`` across salted copies.
 
@@ -101,6 +101,8 @@ def salt_hot_keys(
     hot list, which has at most count / salt_rows rows and is broadcast. A
     row of ``many`` in a hot key takes salt hash(row position) mod f, where f
     is the key's number of copies, so retried tasks put it in the same place;
+    where ``many`` comes out of a shuffle, and so in any order, name columns
+    ``by`` whose values to hash instead;
     each row of ``few`` in that key is repeated once per salt. Other keys get
     salt 0. Returns both sides and the join keys with the salt added.
     """
@@ -111,7 +113,7 @@ def salt_hot_keys(
         .select(*keys, F.ceil(F.col("n") / salt_rows).cast("int").alias(factor))
     )
     hot = F.broadcast(hot)
-    m = many.withColumn(pos, F.monotonically_increasing_id()).join(hot, keys, "left")
+    m = many.withColumn(pos, F.xxhash64(*by) if by else F.monotonically_increasing_id()).join(hot, keys, "left")
     m = m.withColumn(salt, F.coalesce(F.pmod(F.xxhash64(pos), F.col(factor)), F.lit(0)).cast("int")).drop(pos, factor)
     f = few.join(hot, keys, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(factor), F.lit(1)) - 1))).drop(factor)

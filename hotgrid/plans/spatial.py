@@ -311,7 +311,13 @@ def _location_clusters(pts: DataFrame, d: float) -> DataFrame:
         "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 
-def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DISTANCE) -> DataFrame:
+def _join_few(many: DataFrame, few: DataFrame, keys: list[str], salt_rows: int, by: list[str]) -> DataFrame:
+    """Join in which keys with more than ``salt_rows`` rows of ``many`` are split, each row by its values in ``by``."""
+    many, few, on = sp.salt_hot_keys(many, few, keys, salt_rows, by)
+    return many.join(few, on).drop(on[-1])
+
+
+def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DISTANCE, salt_rows: int = sp.SALT_ROWS) -> DataFrame:
     """Single-linkage clusters of landmark points linked within ``d``:
     point_id, cluster_id (smallest point_id of the cluster), cluster_size.
 
@@ -320,7 +326,8 @@ def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DIST
     inside it is ever compared. Cells link when some pair of their points,
     in cells at most two apart on each axis, lies within d; each pair of
     cells is examined once, from the smaller cell. The clusters are the
-    connected components of the cell links.
+    connected components of the cell links. Cells and clusters with more than
+    ``salt_rows`` points are split wherever they are joined.
     """
     pts = inputs.points(spark, tables_dir)
     if d < MIN_CELL_DISTANCE:
@@ -328,21 +335,21 @@ def point_clusters(spark: SparkSession, tables_dir: str, d: float = CLUSTER_DIST
     side = float(d) / math.sqrt(2.0) * (1 - 1e-6)
     located = pts.withColumns({"gx": bucket_index(F.col("x"), side), "gy": bucket_index(F.col("y"), side)})
     cells = located.groupBy("gx", "gy").agg(F.min("point_id").alias("node"))
-    locs = located.select("gx", "gy", "x", "y").distinct().join(cells, ["gx", "gy"])
+    locs = _join_few(located.select("gx", "gy", "x", "y").distinct(), cells, ["gx", "gy"], salt_rows, ["x", "y"])
     forward = [(i, j) for i in range(-2, 3) for j in range(-2, 3) if (i, j) > (0, 0)]
     offsets = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in forward]))
     probes = locs.select(
         F.col("node").alias("src"), F.col("x").alias("sx"), F.col("y").alias("sy"),
         offsets.alias("o"), "gx", "gy",
     ).select("src", "sx", "sy", (F.col("gx") + F.col("o.i")).alias("gx"), (F.col("gy") + F.col("o.j")).alias("gy"))
-    near = probes.join(locs.withColumnRenamed("node", "dst"), ["gx", "gy"]).where(
+    near = _join_few(locs.withColumnRenamed("node", "dst"), probes, ["gx", "gy"], salt_rows, ["x", "y"]).where(
         within(F.col("sx"), F.col("sy"), F.col("x"), F.col("y"), F.lit(float(d))))
     links = near.select("src", "dst").distinct()
     comps = components.connected_components(links, "src", "dst")
     labelled = components.label_nodes(cells, "node", comps)
-    rows = located.join(labelled.select("gx", "gy", "root"), ["gx", "gy"])
+    rows = _join_few(located, labelled.select("gx", "gy", "root"), ["gx", "gy"], salt_rows, ["point_id"])
     sizes = rows.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return rows.join(sizes, "root").select(
+    return _join_few(rows, sizes, ["root"], salt_rows, ["point_id"]).select(
         "point_id", F.col("root").alias("cluster_id"), F.col("cluster_size").cast("bigint"))
 
 

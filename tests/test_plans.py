@@ -3,11 +3,13 @@ loops or Cartesian products, and no plan evaluates Python per row."""
 
 import contextlib
 import io
+import math
 import os
+import random
 
 import pytest
 
-from hotgrid.functions.sql import CONTAINS_JOIN_SQL, spatial_sql
+from hotgrid.functions.sql import CONTAINS_JOIN_SQL, HOT_CELL_POINTS, WITHIN_JOIN_SQL, spatial_sql
 from hotgrid.plans import approx, hotspots, spatial
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -70,3 +72,17 @@ def test_sql_contains_join_with_boxes_of_every_scale(spark):
     assert sorted(map(tuple, found)) == [(1, 1), (1, 4), (2, 1), (2, 2), (2, 4), (3, 2), (4, 1), (4, 2), (4, 3), (4, 4)]
     none = spatial_sql(spark, CONTAINS_JOIN_SQL, area_boxes=boxes.limit(0), area_points=points)
     assert none.count() == 0
+
+
+def test_sql_joins_split_a_cell_with_a_third_of_the_points(spark):
+    rng = random.Random(3)
+    places = [(rng.uniform(0, 0.9), rng.uniform(0, 0.9)) if i % 3 == 0 else (rng.uniform(-9, 9), rng.uniform(-9, 9)) for i in range(300)]
+    rows = [(i, round(x, 6), round(y, 6)) for i, (x, y) in enumerate(places)]
+    points = spark.createDataFrame([(i, f"{x},{y}") for i, x, y in rows], "point_id long, location string")
+    corners = [(0, 0, 1, 1), (0.3, 0.3, 0.5, 0.8), (-8, -8, 8, 8), (0.2, -5, 0.4, 5)]
+    boxes = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(corners)], "box_id long, bounds string")
+    split = {name: sql.replace(str(HOT_CELL_POINTS), "20") for name, sql in (("contains", CONTAINS_JOIN_SQL), ("within", WITHIN_JOIN_SQL))}
+    found = spatial_sql(spark, split["contains"], area_boxes=boxes, area_points=points).collect()
+    assert sorted(map(tuple, found)) == [(b, i) for b, (x0, y0, x1, y1) in enumerate(corners) for i, x, y in rows if x0 <= x <= x1 and y0 <= y <= y1]
+    found = spatial_sql(spark, split["within"], {"cell": 1.0, "d": 0.5}, area_points=points).collect()
+    assert sorted(map(tuple, found)) == [(i, j) for i, x, y in rows for j, a, b in rows if math.sqrt((x - a) ** 2 + (y - b) ** 2) <= 0.5]

@@ -221,8 +221,9 @@ def test_point_clusters_match_brute_force(spark, scratch):
         for i, r in roots.items():
             members.setdefault(r, []).append(i)
         want = {i: (min(members[r]), len(members[r])) for i, r in roots.items()}
-        got = {r.point_id: (r.cluster_id, r.cluster_size) for r in point_clusters(spark, scratch, d).collect()}
-        assert got == want, d
+        for salt_rows in (2_000_000, 25) if d == 0.01 else (2_000_000,):  # whole cells and clusters, then split ones
+            got = {r.point_id: (r.cluster_id, r.cluster_size) for r in point_clusters(spark, scratch, d, salt_rows).collect()}
+            assert got == want, (d, salt_rows)
 
 
 def test_max_before_matches_brute_force(spark):
