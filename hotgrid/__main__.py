@@ -3,7 +3,7 @@
     python -m hotgrid hot_cells_with_score s3a://bucket/tables --out s3a://bucket/out/hot_cells
     python -m hotgrid distance_join /data/tables --param d=0.05 --out /data/out/pairs --format csv
 
-Jobs are the public functions of hotgrid.plans.spatial, hotspots, places,
+Jobs are the public functions of hotgrid.plans.spatial, hotspots, places, zones,
 hotgrid.plans.approx and hotgrid.plans.runs that take (spark, tables_dir).
 Without --out, the first rows are shown.
 """
@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from hotgrid.plans import approx, hotspots, places, runs, spatial
+from hotgrid.plans import approx, hotspots, places, runs, spatial, zones
 
-MODULES = (spatial, hotspots, places, approx, runs)
+MODULES = (spatial, hotspots, places, zones, approx, runs)
 
 
 def jobs() -> dict:
