@@ -34,6 +34,18 @@ STEP = 32
 _BLOCK = "size int, ids binary, exact binary, least binary, width binary, cells binary"
 
 
+def _narrow(whole: np.ndarray) -> bytes:
+    """Whole numbers in the smallest type that holds them all."""
+    most = np.abs(whole).max()
+    return whole.astype(np.int16 if most < 2**15 else np.int32 if most < 2**31 else np.float64).tobytes()
+
+
+def _wide(raw: bytes, n: int, size: int) -> np.ndarray:
+    """The ``n`` vectors of ``size`` components that :func:`_narrow` stored."""
+    kind = {2: np.int16, 4: np.int32, 8: np.float64}[len(raw) // (n * size)]
+    return np.frombuffer(raw, kind).reshape(n, size).astype(np.float64)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each vector length in a batch: ids, exact integers and their cells."""
     for b in batches:
@@ -46,7 +58,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = ((exact - least) // width).astype(np.uint8)
             ids = np.array(own["vec_id"], np.int64)
             yield pa.RecordBatch.from_pylist([{
-                "size": size, "ids": ids.tobytes(), "exact": exact.tobytes(), "least": least.tobytes(),
+                "size": size, "ids": ids.tobytes(), "exact": _narrow(exact), "least": least.tobytes(),
                 "width": width.tobytes(), "cells": cells.tobytes()}], own_schema())
 
 
@@ -77,7 +89,7 @@ def _search(k: int):
             for r in b.to_pylist():
                 d = r["size"]
                 ids, query_ids = np.frombuffer(r["ids"], np.int64), np.frombuffer(r["q_ids"], np.int64)
-                exact, queries = (np.frombuffer(r[c]).reshape(-1, d) for c in ("exact", "q_exact"))
+                exact, queries = _wide(r["exact"], len(ids), d), _wide(r["q_exact"], len(query_ids), d)
                 least, width = np.frombuffer(r["least"]), np.frombuffer(r["width"])
                 cells = np.frombuffer(r["cells"], np.uint8).reshape(-1, d).astype(np.float64)
                 # A component lies in [corner, corner + width - 1]; the side that counts depends on the query's sign.
@@ -115,10 +127,11 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame
     asked = queries.repartition(n).mapInArrow(_pack, _BLOCK).select(
         F.col("size").alias("q_size"), F.col("ids").alias("q_ids"), F.col("exact").alias("q_exact"))
     # The stated queries meet all rows block by block. Every task takes a share of the blocks and all queries of their length.
+    # Both sides are shuffled: a broadcast would gather the queries of all tasks in the driver.
     n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = asked.withColumn("q_task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
     blocks = blocks.withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(n_tasks)).cast("int"))
-    meeting = blocks.join(asked, (F.col("task") == F.col("q_task")) & (F.col("size") == F.col("q_size")))
+    meeting = blocks.join(asked.hint("merge"), (F.col("task") == F.col("q_task")) & (F.col("size") == F.col("q_size")))
     found = meeting.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

@@ -54,6 +54,20 @@ def test_no_link_is_lost_in_a_large_label(spark, block):
     assert got["component_id"].tolist() == vector_duplicates.merge_links(len(x), *linked.T).tolist()
 
 
+def test_queries_reach_the_blocks_without_the_driver(spark, vectors):
+    docs = vector_topk.whole_components(spark.createDataFrame(vectors, ROWS))
+    found = vector_topk.exact_top_k(docs, docs.where("vec_id % 50 = 0"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+@pytest.mark.parametrize("most", [900.0, 70_000.0, 2.0**33])
+def test_packed_components_keep_their_values(most):
+    whole = np.array([[most, -most, 0.0], [1.0, -2.0, 3.0]])
+    assert (vector_topk._wide(vector_topk._narrow(whole), 2, 3) == whole).all()
+
+
 def test_top_k_matches_all_scores(spark, vectors):
     docs = vector_topk.whole_components(spark.createDataFrame(vectors + ODD, ROWS))
     rows = vector_topk.exact_top_k(docs, docs.where("vec_id % 50 = 0"), k=7).collect()
