@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hotgrid.operators import spatial as sp
@@ -258,3 +259,16 @@ def test_large_boxes_are_counted_by_cells(spark):
     largest = sp.cover_cells(boxes.where("box_id = -1"), located, plan).collect()
     assert sum(r._hg_total for r in largest) == len(points)
     assert sum(r._hg_total for r in largest if not r._hg_whole) < 0.1 * len(points)  # only these are tested
+
+
+def test_sql_joins_parse_texts_before_the_join(spark):
+    from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
+
+    tables = {"area_points": spark.createDataFrame([(1, "0,0"), (2, "1,1")], "point_id long, location string"),
+              "area_boxes": spark.createDataFrame([(7, "0,0,2,2")], "box_id long, bounds string")}
+    for query, args in ((CONTAINS_JOIN_SQL, {}), (WITHIN_JOIN_SQL, {"cell": 2.0, "d": 1.5})):
+        found = spatial_sql(spark, query, args, **tables)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        joins = [line for line in plan.splitlines() if "Join Inner" in line]
+        assert joins and not any("substring_index" in line for line in joins)
+        assert found.count() == (2 if "box_id" in found.columns else 4)
