@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from hotgrid.operators import spatial as sp
@@ -272,3 +271,10 @@ def test_sql_joins_parse_texts_before_the_join(spark):
         joins = [line for line in plan.splitlines() if "Join Inner" in line]
         assert joins and not any("substring_index" in line for line in joins)
         assert found.count() == (2 if "box_id" in found.columns else 4)
+
+
+def test_many_rows_joined_with_themselves_are_shuffled(spark):
+    pts = spark.range(sp.SELF_BROADCAST_ROWS + 1).select("id", (F.col("id") / 7).alias("x"), F.lit(0.0).alias("y"))
+    joined = sp.distance_join(pts, pts, 0.01)
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == pts.count()
