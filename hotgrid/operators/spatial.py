@@ -31,10 +31,13 @@ import math
 from dataclasses import dataclass, replace
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.geometry import bucket_index, contains, within
+from hotgrid.operators.near_pairs import weight_within
 
 # Rows and bytes of an expanded side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -588,15 +591,15 @@ def distance_join(
     ``suffix``). Joining a DataFrame with itself keeps (a, a), (a, b) and
     (b, a); passing the same small DataFrame object twice takes the half-
     neighbourhood plan. A negative ``d`` gives no rows.
+
+    On the shuffle path all pairs of a left row come out together, so that a
+    column of left values stays small when the pairs are written.
     """
     itself = left is right
     if itself and d >= 0:
         size = measure(left)
         if size[0] <= SELF_BROADCAST_ROWS and _fits(size, len(_HALF), broadcast_max_rows):
             return _self_distance_join(left, float(d), x, y, suffix)
-
-    On the shuffle path all pairs of a left row come out together, so that a
-    column of left values stays small when the pairs are written.
     right = _suffix_clashes(left, right, suffix)
     rx = x if x not in left.columns else f"{x}{suffix}"
     ry = y if y not in left.columns else f"{y}{suffix}"
@@ -620,31 +623,83 @@ def distance_join(
     return joined.where(residual).select(*left.columns, *right.columns)
 
 
-def count_pairs_within(left: DataFrame, right: DataFrame, d: float, x: str = "x", y: str = "y") -> DataFrame:
+# Pairs are counted tile by tile. A tile is at least TILE_DISTANCES distances and MIN_TILE units wide, and
+# one task holds at most about TILE_LOCATIONS locations of either side of it.
+TILE_DISTANCES = 8
+MIN_TILE = 0.5
+TILE_LOCATIONS = 100_000
+
+
+# Up to so many pairs of locations in the same or adjacent cells are simply compared.
+COMPARED_PAIRS = 100_000_000
+
+
+def _weighted_locations(points: DataFrame, x: str, y: str) -> DataFrame:
+    return points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(f"{_B}w"))
+
+
+def _few_pairs(left: DataFrame, right: DataFrame, d: float, limit: int) -> bool:
+    """Whether a distance join compares at most about ``limit`` pairs; by the mean square of both sides' cells."""
+    total = 0.0
+    for side in (left,) if left is right else (left, right):
+        cells = _own_bucket(side, "x", "y", bucket_width(d)).groupBy(f"{_B}bx", f"{_B}by").agg(F.count(F.lit(1)).cast("double").alias("n"))
+        total = max(total, cells.agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0.0)).alias("n")).first()["n"])
+    return total * len(_NEIGHBOURS) <= limit
+
+
+def _pair_counts(left: DataFrame, right: DataFrame, distances: list[float], tile_locations: int, compared: int) -> DataFrame:
+    """(d, n_pairs) in parts: ordered pairs of weighted locations within each distance.
+
+    Few pairs are compared one by one. For many, a left location belongs to one tile, a right one to every tile it is near
+    enough to. Tiles with too many locations are split on both sides.
+    """
+    if _few_pairs(left, right, max(distances), compared):
+        w, wide_enough = f"{_B}w", F.filter(F.array(*[F.lit(d) for d in distances]), lambda d: within(
+            F.col("x"), F.col("y"), F.col("x_right"), F.col("y_right"), d))
+        return distance_join(left, right, max(distances)).select(
+            F.explode(wide_enough).alias("d"), (F.col(w) * F.col(f"{w}_right")).alias("n_pairs"))
+    width = min(bucket_width(max(distances)), 1e200)
+    tile = max(width * TILE_DISTANCES, MIN_TILE)
+    bx, by, w, salt = f"{_B}bx", f"{_B}by", f"{_B}w", f"{_B}salt"
+    own, around = _own_bucket(left, "x", "y", tile), right.select(*[F.col(c).alias(c) for c in right.columns])
+    for b, c in ((bx, "x"), (by, "y")):
+        reached = F.sequence(bucket_index(F.col(c) - width, tile), bucket_index(F.col(c) + width, tile))
+        around = around.withColumn(b, F.explode(reached))
+    own, around, _ = salt_hot_keys(own, around, [bx, by], tile_locations, ["x", "y"])
+    own, around = (side.withColumnRenamed(salt, f"{_B}part") for side in (own, around))
+    around, own, keys = salt_hot_keys(around, own, [bx, by, f"{_B}part"], tile_locations, ["x", "y"])
+
+    def count(a: pa.Table, b: pa.Table) -> pa.Table:
+        places = [np.column_stack([t["x"], t["y"]]) for t in (a, b)]
+        weights = [t[w].to_numpy() for t in (a, b)]
+        found = [weight_within(places[0], weights[0], places[1], weights[1], d) for d in distances]
+        return pa.table({"d": pa.array(distances, pa.float64()), "n_pairs": pa.array(found, pa.int64())})
+
+    return own.groupBy(*keys).cogroup(around.groupBy(*keys)).applyInArrow(count, "d double, n_pairs long")
+
+
+def count_pairs_within(
+    left: DataFrame, right: DataFrame, d: float, x: str = "x", y: str = "y", tile_locations: int = TILE_LOCATIONS,
+    compared: int = COMPARED_PAIRS,
+) -> DataFrame:
     """One row, n_pairs: the number of rows :func:`distance_join` would give.
 
-    Each side is first collapsed to distinct locations with their counts, and
-    a pair of locations contributes the product of the counts, so repeated
-    locations never multiply the join work.
+    Each side is first collapsed to distinct locations with their counts. Beyond
+    ``compared`` pairs, locations well inside the distance are added up in runs.
     """
-    w = f"{_B}w"
-    lw = left.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
-    rw = lw if left is right else right.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(
-        F.count(F.lit(1)).alias(w))
-    pairs = distance_join(lw, rw, d)
-    return pairs.agg(F.coalesce(F.sum(F.col(w) * F.col(f"{w}_right")), F.lit(0)).cast("bigint").alias("n_pairs"))
+    if d < 0 or math.isnan(d):
+        return left.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("n_pairs"))
+    lw = _weighted_locations(left, x, y)
+    rw = lw if left is right else _weighted_locations(right, x, y)
+    found = _pair_counts(lw, rw, [float(d)], tile_locations, compared)
+    return found.agg(F.coalesce(F.sum("n_pairs"), F.lit(0)).cast("bigint").alias("n_pairs"))
 
 
 def count_pairs_within_each(points: DataFrame, distances: list[float], x: str = "x", y: str = "y") -> DataFrame:
-    """(d, n_pairs): ordered pairs of ``points`` within each of the distances,
-    all from one self-join at the largest distance."""
-    w = f"{_B}w"
-    locations = points.groupBy(F.col(x).alias("x"), F.col(y).alias("y")).agg(F.count(F.lit(1)).alias(w))
-    pairs = distance_join(locations, locations, max(distances))
-    wide_enough = F.filter(F.array(*[F.lit(float(d)) for d in distances]), lambda d: within(
-        F.col("x"), F.col("y"), F.col("x_right"), F.col("y_right"), d))
-    found = pairs.select(F.explode(wide_enough).alias("d"), (F.col(w) * F.col(f"{w}_right")).alias("n"))
-    return found.groupBy("d").agg(F.sum("n").cast("bigint").alias("n_pairs"))
+    """(d, n_pairs): ordered pairs of ``points`` within each of the distances, all from one pass over the tiles."""
+    locations = _weighted_locations(points, x, y)
+    found = _pair_counts(locations, locations, [float(d) for d in distances], TILE_LOCATIONS, COMPARED_PAIRS).where("n_pairs > 0")
+    return found.groupBy("d").agg(F.sum("n_pairs").cast("bigint").alias("n_pairs"))
 
 
 # --------------------------------------------------------------------------

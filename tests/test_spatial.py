@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hotgrid.operators import spatial as sp
@@ -260,6 +262,17 @@ def test_large_boxes_are_counted_by_cells(spark):
     assert sum(r._hg_total for r in largest if not r._hg_whole) < 0.1 * len(points)  # only these are tested
 
 
+@pytest.mark.parametrize("d", [0.0, 0.05, 1.0, 50.0])
+def test_pairs_counted_in_runs_match_brute_force(spark, d):
+    rng = np.random.default_rng(8)
+    spots = np.round(np.concatenate([rng.normal(0, 0.3, (250, 2)), rng.uniform(-20, 20, (150, 2))]), 2)
+    spots = np.concatenate([spots, spots[:40]])  # repeated locations
+    pts = spark.createDataFrame([(float(a), float(b)) for a, b in spots], "x double, y double")
+    gaps = spots[:, None] - spots[None]
+    want = int((np.sqrt(gaps[..., 0] ** 2 + gaps[..., 1] ** 2) <= d).sum())
+    assert sp.count_pairs_within(pts, pts, d, tile_locations=60, compared=0).first().n_pairs == want
+
+
 def test_sql_joins_parse_texts_before_the_join(spark):
     from hotgrid.functions.sql import CONTAINS_JOIN_SQL, WITHIN_JOIN_SQL, spatial_sql
 
