@@ -13,7 +13,7 @@ broadcast) on the bucket and compare only pairs that share one.
   rows. A pair meets in exactly one bucket, so no de-duplication is needed
   and bag semantics hold.
 * Distance join: buckets slightly wider than d; the smaller side expands to its 3x3
-  neighbourhood (a self join to half of it, emitting both orders).
+  neighbourhood (a small self join to half of it, emitting both orders).
 
 The smaller side is broadcast after its expanded rows and bytes were held
 against a limit. Beyond it both sides are hash-partitioned on the bucket, and

@@ -21,7 +21,7 @@ from hotgrid.plans import inputs
 from hotgrid.plans.hotspots import TOP_CELLS, hot_cell_lines, hot_cells
 from hotgrid.plans.spatial import hot_zone_lines, zone_counts
 from hotgrid.sources.tables import load_table
-from hotgrid.sources.text import count_report_lines, write_many
+from hotgrid.sources.text import write_many, write_report
 
 RUN_COLUMNS = ["request_id", "task_index", "task", "output_path", "status", "n_rows"]
 
@@ -147,12 +147,10 @@ def spatial_query_run(spark: SparkSession, tables_dir: str, root: str | None = N
         F.when(F.col("status") == "ok", F.coalesce("n_points", F.lit(0))).cast("bigint").alias("n_rows"),
     ).checkpoint()
     runs = defaultdict(list)
-    reached = result.where(F.col("status") == "ok").select("request_id", "task_index", "output_path")
+    reached = result.where(F.col("status") == "ok").select("request_id", "task_index", "task", "output_path", "n_rows")
     for row in reached.orderBy("request_id", "task_index").collect():
-        mine = result.where((F.col("request_id") == row["request_id"]) & (F.col("task_index") == row["task_index"]))
-        runs[row["request_id"]].append(
-            (count_report_lines(mine, "task", "n_rows"), _target(spark, root, row["output_path"])))
-    write_many(list(runs.values()))
+        runs[row["request_id"]].append((row, _target(spark, root, row["output_path"])))
+    write_many(list(runs.values()), writer=lambda row, path: write_report(spark, row["task"], row["n_rows"], path))
     return result
 
 

@@ -21,6 +21,7 @@ from hotgrid.sources.text import (
     read_rectangles,
     read_trips,
     write_count_report,
+    write_report,
     write_lines,
     write_result,
 )
@@ -44,6 +45,7 @@ __all__ = [
     "with_rect",
     "with_trip_fields",
     "write_count_report",
+    "write_report",
     "write_lines",
     "write_result",
 ]

@@ -113,6 +113,12 @@ def write_count_report(counts: DataFrame, path: str, name_col: str = "query", co
     write_lines(count_report_lines(counts, name_col, count_col), path)
 
 
+def write_report(spark: SparkSession, name: str, count: int, path: str) -> None:
+    """Write a known count as the two-line report, in one small task."""
+    lines = spark.range(0, 1, 1, 1).select(F.explode(F.array(F.lit(name), F.lit(str(count)))).alias("line"))
+    lines.write.mode("overwrite").text(path)
+
+
 def write_many(runs: list[list[tuple[DataFrame, str]]], writer=None, threads: int = 8) -> None:
     """Write the small results of several runs with ``writer(df, path)``, by
     default :func:`write_lines`. Runs go side by side, the writes of a run in

@@ -11,6 +11,7 @@ from hotgrid.sources.text import (
     read_rectangles,
     read_trips,
     write_count_report,
+    write_report,
     write_lines,
     write_result,
 )
@@ -67,3 +68,9 @@ def test_ingest_is_one_pass_and_rerunnable(spark, data_root, scratch):
     raw = spark.read.parquet(f"{tables}/taxi_trips.parquet").count()
     assert first + bad.count() == raw
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= {"bad_time", "bad_point"}
+
+
+def test_known_counts_replace_earlier_reports(spark, scratch):
+    for count in (7, 12):
+        write_report(spark, "rangequery", count, f"{scratch}/r")
+        assert [r.value for r in spark.read.text(f"{scratch}/r").collect()] == ["rangequery", str(count)]
