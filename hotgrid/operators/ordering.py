@@ -32,18 +32,17 @@ def max_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
     """Append ``name``: the largest ``value`` over rows whose ``order`` is
     strictly smaller (null for the smallest), without a one-partition window.
 
-    Rows with equal ``order`` are first merged (they do not see each other),
-    the merged rows are range-sorted, each sorted partition reports its
-    largest value, and a row's result combines the partitions before it with
-    the rows before it in its own partition.
+    The rows are range-partitioned by ``order``, which keeps equal values
+    together, and each partition reports its largest value. A row's result
+    combines the partitions before it with the smaller rows of its own.
     """
-    pid, best = "_hg_pid", "_hg_best"
-    keyed = df.groupBy(order).agg(F.max(value).alias(best))
-    tagged = keyed.orderBy(order).select("*", F.spark_partition_id().alias(pid)).checkpoint()
-    tops = tagged.groupBy(pid).agg(F.max(best).alias("_hg_top"))
+    pid, best, carry = "_hg_pid", "_hg_best", "_hg_carry"
+    tagged = df.repartitionByRange(order).withColumn(pid, F.spark_partition_id()).checkpoint()
+    tops = tagged.groupBy(pid).agg(F.max(value).alias("_hg_top"))
     earlier_parts = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    tops = tops.select(pid, F.max("_hg_top").over(earlier_parts).alias("_hg_carry"))
+    tops = tops.select(pid, F.max("_hg_top").over(earlier_parts).alias(carry))
     earlier_rows = Window.partitionBy(pid).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = tagged.join(F.broadcast(tops), pid).select(
-        order, F.greatest(F.col("_hg_carry"), F.max(best).over(earlier_rows)).alias(name))
-    return df.join(ranked, order, "left")
+    # Of rows with equal order, only the first has no equals before it; its result, null or not, is the smallest.
+    ranked = tagged.withColumn(best, F.struct(F.max(value).over(earlier_rows).alias("v")))
+    ranked = ranked.withColumn(best, F.min(best).over(Window.partitionBy(pid, order))["v"]).join(F.broadcast(tops), pid)
+    return ranked.withColumn(name, F.when(F.col(order).isNotNull(), F.greatest(carry, best))).drop(pid, best, carry)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hotgrid.operators import spatial as sp
+from hotgrid.operators.ordering import max_before
 
 
 def _points(spark, rows, id_col="point_id"):
@@ -291,3 +292,10 @@ def test_many_rows_joined_with_themselves_are_shuffled(spark):
     joined = sp.distance_join(pts, pts, 0.01)
     assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
     assert joined.count() == pts.count()
+
+
+def test_earlier_maximum_does_not_join_the_rows_again(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 9), (2, 3), (3, 1)], "k long, v long")
+    found = max_before(rows, "k", "v", "prior")
+    assert "hashpartitioning(k" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.k, r.v, r.prior) for r in found.collect() if r.prior) == [(2, 3, 9), (3, 1, 9)]
