@@ -16,7 +16,8 @@ broadcast) on the bucket and compare only pairs that share one.
   neighbourhood (a small self join to half of it, emitting both orders).
 
 The smaller side is broadcast after its expanded rows and bytes were held
-against a limit. Beyond it both sides are hash-partitioned on the bucket, and
+against a limit. Beyond it both sides are hash-partitioned on the bucket (a range
+join first gives up levels with few rectangles, since each copies all points), and
 buckets holding more than ``SALT_ROWS`` point rows are split into salted
 sub-buckets (the other side's rows of that bucket are copied to each), so a
 bucket with a third of all rows is spread over many tasks; AQE's skew-join
@@ -161,7 +162,7 @@ def distance_query(points: DataFrame, center: tuple[float, float], d: float, x:
 class LevelPlan:
     """Bucket widths per level, the level of each size bin, the levels that
     hold rectangles, upper bounds on the (rectangle, bucket) rows and their bytes,
-    and the number of rectangles above the finest level."""
+    the number of rectangles above the finest level, and that of each size bin."""
 
     widths: tuple[float, ...]
     levels: tuple[int, ...]
@@ -169,6 +170,7 @@ class LevelPlan:
     bin_levels: tuple[tuple[int, int], ...] = ()
     n_bytes: int = 0
     n_large: int = 0
+    bin_rects: tuple[int, ...] = ()
 
     def fits(self, max_rows: int) -> bool:
         return self.n_bucket_rows <= max_rows and self.n_bytes <= BROADCAST_MAX_BYTES
@@ -182,6 +184,11 @@ class LevelPlan:
 BINS_PER_OCTAVE = 4
 
 
+def _bin_edge(b: int) -> float:
+    """Upper edge of a size bin."""
+    return 2.0 ** min((b + 1) / BINS_PER_OCTAVE, 1023)
+
+
 def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     """Choose the base cell and the levels for a set of rectangles in one job.
 
@@ -201,9 +208,7 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
     bins = sorted(counts.items())
     total = zero + sum(n for _, n in bins)
 
-    def edge(b: int) -> float:
-        return 2.0 ** min((b + 1) / BINS_PER_OCTAVE, 1023)
-
+    edge = _bin_edge
     largest = edge(bins[-1][0]) if bins else 0.0
     if cell_size is None:
         cell_size = 1.0 if not bins else largest / 64
@@ -233,7 +238,31 @@ def plan_levels(rects: DataFrame, cell_size: float | None = None) -> LevelPlan:
         rows += own
         size += own * width[b]
     n_large = sum(n for (_, n), (_, level) in zip(bins, bin_levels) if level)
-    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels, int(size), n_large)
+    return LevelPlan(widths, tuple(sorted(levels)) or (0,), rows, bin_levels, int(size), n_large, tuple(n for _, n in bins))
+
+
+# Large rectangles may add so many times the planned bucket rows to the finest level. The
+# added rows repeat the same rectangle, so they compress far better than copies of points.
+ADDED_ROWS = 2
+
+
+def merge_levels(plan: LevelPlan) -> LevelPlan:
+    """Move few large rectangles to the finest level in use, cut into more buckets.
+
+    Every level in use costs a copy of all points. Levels are given up from the
+    smaller rectangles to the larger, as long as ``ADDED_ROWS`` allows; a huge
+    rectangle so keeps a level of its own.
+    """
+    finest, spare, moved = plan.levels[0], plan.n_bucket_rows * ADDED_ROWS, set()
+    for k in plan.levels[1:]:
+        sides = [(n, _bin_edge(b) / plan.widths[finest] + 2) for (b, level), n in zip(plan.bin_levels, plan.bin_rects) if level == k]
+        spare -= sum(n * side * side for n, side in sides)
+        if spare < 0:
+            break
+        moved.add(k)
+    levels = tuple(k for k in plan.levels if k not in moved)
+    bin_levels = tuple((b, finest if level in moved else level) for b, level in plan.bin_levels)
+    return replace(plan, widths=plan.widths[:levels[-1] + 1], levels=levels, bin_levels=bin_levels)
 
 
 def size_bin(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -298,10 +327,13 @@ def range_join(
     points = _suffix_clashes(rects, points, suffix)
     x = x if x not in rects.columns else f"{x}{suffix}"
     y = y if y not in rects.columns else f"{y}{suffix}"
+    fits = plan.fits(broadcast_max_rows)
+    if not fits:
+        plan = merge_levels(plan)
     rb = rect_buckets(rects, plan)
     pb = point_buckets(points, plan, x, y)
     keys = [f"{_B}level", f"{_B}bx", f"{_B}by"]
-    if plan.fits(broadcast_max_rows):
+    if fits:
         rb = F.broadcast(rb)
     elif salt_rows:
         pb, rb, keys = salt_hot_keys(pb, rb, keys, salt_rows)

@@ -154,6 +154,23 @@ def test_salted_shuffle_joins_match_brute_force(spark):
     assert got == _brute_distance(points, 0.05)
 
 
+def test_shuffled_range_join_copies_points_for_few_levels(spark):
+    rng = random.Random(21)
+    points = [(i // 2, *spot) for i, spot in enumerate((rng.uniform(-5, 5), rng.uniform(-5, 5)) for _ in range(400))]
+    rects = []
+    for i in range(300):
+        x, y, w = rng.uniform(-5, 5), rng.uniform(-5, 5), 3.0 if i < 5 else 0.2
+        rects.append((i, x, y, x + w, y + w))
+    rects += [rects[0], (900, -1e300, -1e300, 1e300, 1e300), (901, 0.5, 0.5, 0.5, 0.5)]
+    boxes, pts = _rects(spark, rects), _points(spark, [*points, (901, 0.5, 0.5), (902, None, 0.5)])
+    plan = sp.plan_levels(boxes)
+    merged = sp.merge_levels(plan)
+    assert len(plan.levels) == 3 and merged.levels == (plan.levels[0], plan.levels[-1])  # the huge one stays apart
+    assert sp.point_buckets(pts, merged).count() == 2 * pts.count()
+    got = sorted((r.box_id, r.point_id) for r in sp.range_join(boxes, pts, broadcast_max_rows=0).collect())
+    assert got == _brute_range([*points, (901, 0.5, 0.5)], rects)
+
+
 def test_counts_zones_and_text_order(spark):
     pts = _points(spark, [(1, 1.0, 1.0)])
     zones = spark.createDataFrame(
