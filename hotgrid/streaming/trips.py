stream_zone_daily_counts: parse each arriving trip once

Symptom: The daily counts spend most of their time reading the same trip text again.
Evidence: A batch was kept as raw text and parsed four times: to find range limits, to shuffle, and twice to find the latest pickup.
Fix: Trips are parsed before they are handed to the batches, which keep only the four typed columns they need.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 990 -> 651 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 13.38 -> 7.38 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3330 -> 1863 s, shuffle 12.90 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 80.20 -> 44.18 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 987 -> 641 s, shuffle 2.15 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 13.38 -> 7.38 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -296,10 +296,12 @@ def zone_daily_counts(
     :func:`zone_daily_result` unions them with the closed days.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    # Parsed ahead of the batches: each goes over its rows several times.
+    parsed = _parsed(raw).where(F.col("reason").isNull()).select("x", "y", "pickup_ts", "ingest_ts")
+
+    def process(valid: DataFrame, batch_id: int) -> None:
+        spark = valid.sparkSession
         previous = _previous(spark, f"{state}/max", batch_id)
-        valid = _parsed(batch).where(F.col("reason").isNull()).select("x", "y", "pickup_ts", "ingest_ts")
         on_time = with_prior_max(valid, previous).where(~F.coalesce(_is_late(), F.lit(False)))
         on_time = on_time.withColumn("pickup_date", F.to_date("pickup_ts"))
         counts = sp.count_points_in_rects(zones, on_time, "rectangle", point_keys=("pickup_date",))
@@ -320,7 +322,7 @@ def zone_daily_counts(
         merged.unpersist()
         _save(spark, after, f"{state}/max", batch_id)
 
-    return _start(raw.writeStream.foreachBatch(_per_batch(process)), checkpoint, once)
+    return _start(parsed.writeStream.foreachBatch(_per_batch(process)), checkpoint, once)
 
 
 def zone_daily_result(spark: SparkSession, sink: str, state: str) -> DataFrame:
